@@ -11,12 +11,26 @@ from orderloom.schema import KEY, TARGET_COLUMNS, TARGET_SCHEMA
 
 
 def run_stamp(run_ts: dt.datetime | str | Column) -> Column:
-    """One ``processed_at`` value for a whole load (or micro-batch)."""
+    """One ``processed_at`` value for a whole load (or micro-batch).
+
+    A datetime or text without a zone is taken as UTC, whatever the session's
+    time zone.
+    """
     if isinstance(run_ts, Column):
         return run_ts.cast("timestamp")
     if isinstance(run_ts, dt.datetime):
+        if run_ts.tzinfo is not None:
+            run_ts = run_ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
         run_ts = run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(run_ts).cast("timestamp")
+    text = str(run_ts)
+    if not _has_zone(text):
+        text += "+00:00"
+    return F.lit(text).cast("timestamp")
+
+
+def _has_zone(text: str) -> bool:
+    tail = text[10:]
+    return tail.endswith("Z") or "+" in tail or tail.count("-") > 0
 
 
 def to_table_rows(winners: DataFrame, run_ts) -> DataFrame:

@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what each line-level query returns.
 
 Each ``sql/<name>.sql`` file reads the tables as views of the same names and
-may use two shared relations: ``classified`` (every distinct header-skipped
-line with its checks, ``sql/classified_lines.sql``) and ``winners`` (the last
-valid line per key, ``sql/winners.sql``). Tests compare the Spark queries with
+may use three shared relations: ``classified`` (every distinct header-skipped
+line with its checks, ``sql/classified_lines.sql``), ``winners`` (the last
+valid line per key, ``sql/winners.sql``) and ``loaded`` (stored_orders after
+one load of the feed, ``sql/table_after_load.sql``). Tests compare the Spark queries with
 this SQL.
 """
 
@@ -18,15 +19,29 @@ def _text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql(name: str) -> str:
-    """The full statement for query ``name``, with the shared relations defined."""
-    return (
+def with_shared(query: str) -> str:
+    """``query`` with the shared relations defined in front of it.
+
+    A query that opens with its own WITH clause has its relations appended to
+    the shared ones.
+    """
+    query = query.strip()
+    shared = (
         "WITH classified AS (\n" + _text("classified_lines") + "\n),\n"
-        "winners AS (\n" + _text("winners") + "\n)\n" + _text(name)
+        "winners AS (\n" + _text("winners") + "\n),\n"
+        "loaded AS (\n" + _text("table_after_load") + "\n)"
     )
+    if query[:4].upper() == "WITH":
+        return shared + ",\n" + query[4:]
+    return shared + "\n" + query
+
+
+def reference_sql(name: str) -> str:
+    """The full statement for query ``name``, with the shared relations defined."""
+    return with_shared(_text(name))
 
 
 def names() -> list[str]:
     """Queries that have reference SQL here."""
-    shared = {"classified_lines", "winners"}
+    shared = {"classified_lines", "winners", "table_after_load"}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in shared)
