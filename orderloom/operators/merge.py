@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.schema import KEY, TARGET_COLUMNS, TARGET_SCHEMA
+from orderloom.schema import KEY, TARGET_COLUMNS, TARGET_SCHEMA, TEXT_LIMITS
 
 
 def run_stamp(run_ts: dt.datetime | str | Column) -> Column:
@@ -85,6 +85,21 @@ def upsert(target: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(incoming.select(*TARGET_COLUMNS))
 
 
+def checked_rows(incoming: DataFrame) -> DataFrame:
+    """Incoming table rows, failing the job on a row the table could not store.
+
+    The check runs inside the write itself (``raise_error``), so it costs no
+    extra pass over the data.
+    """
+    too_long = None
+    for column, limit in TEXT_LIMITS.items():
+        cond = F.length(column) > F.lit(limit)
+        too_long = cond if too_long is None else (too_long | cond)
+    message = F.raise_error(F.lit("incoming row breaks a text limit of the order table")).cast("string")
+    checked_id = F.when(too_long, message).otherwise(F.col("order_id")).alias("order_id")
+    return incoming.select(checked_id, *[c for c in TARGET_COLUMNS if c != "order_id"])
+
+
 def assert_unique_keys(incoming: DataFrame) -> None:
     """Fail when two incoming rows share a key, instead of picking one of them."""
     dup = incoming.groupBy(*KEY).count().where(F.col("count") > 1).limit(1).collect()

@@ -117,3 +117,20 @@ def winners_frame(classified: DataFrame, order: list[str] = ARRIVAL_ORDER) -> Da
     """Winning lines per key with their positions (for reports on a load)."""
     valid = classified.where(F.col("outcome") == F.lit(VALID))
     return conform.latest_per_key(valid, order).select(*KEY, *[c for c in STAGED_COLUMNS if c not in KEY])
+
+
+def upsert_rows(
+    spark: SparkSession, table_location: str, incoming: DataFrame, check_unique: bool = True
+) -> LoadResult:
+    """Merge conformed rows (the table's eight columns) into the table as a new version.
+
+    Incoming keys must be unique; with ``check_unique`` a repeated key fails
+    the write instead of picking one row. Rows breaking the table's limits
+    or holding nulls fail the write as well.
+    """
+    table = VersionedTable(spark, table_location)
+    checked = merge.checked_rows(incoming)
+    if check_unique:
+        merge.assert_unique_keys(checked)
+    version = merge_into(table, checked)
+    return LoadResult(version, table.read(version))
