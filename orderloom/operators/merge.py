@@ -82,7 +82,7 @@ def upsert(target: DataFrame, incoming: DataFrame) -> DataFrame:
     side when it is small, so the target is then read once without a shuffle.
     """
     kept = target.select(*TARGET_COLUMNS).join(incoming.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(incoming.select(*TARGET_COLUMNS))
+    return kept.select(*TARGET_COLUMNS).unionByName(incoming.select(*TARGET_COLUMNS))
 
 
 def checked_rows(incoming: DataFrame) -> DataFrame:

@@ -56,15 +56,17 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
     Every other input column passes through. When ``parse_error`` is set, the
     five order fields are null.
     """
-    fields = F.col("_fields")
     df = lines.withColumns({"_blank": is_blank(F.col("line")), "_fields": split_fields(F.col("line"))})
-    df = df.withColumn("_n", F.size(fields))
-    five = F.col("_n") == F.lit(5)
-    df = df.withColumns({f"_f{i + 1}": F.when(five, strip_ws(F.get(fields, i))) for i in range(5)})
+    five = F.size(F.col("_fields")) == F.lit(5)
+    # Trimming the fields in one higher-order function keeps the generated
+    # code of the whole check chain small, and the projection holding it
+    # starts a new code-generation stage.
+    df = df.withColumns({"_five": five, "_trimmed": F.transform(F.col("_fields"), strip_ws)})
+    df = df.withColumns({f"_f{i + 1}": F.when(F.col("_five"), F.get(F.col("_trimmed"), i)) for i in range(5)})
     df = df.withColumns({"_q": parse_int(F.col("_f4")), "_p": parse_double(F.col("_f5"))})
     error: Column = (
         F.when(F.col("_blank"), F.lit("blank_line"))
-        .when(~five, F.lit("wrong_field_count"))
+        .when(~F.col("_five"), F.lit("wrong_field_count"))
         .when(F.col("_q").isNull() | F.col("_p").isNull(), F.lit("non_numeric"))
     )
     df = df.withColumn("parse_error", error)
@@ -76,7 +78,7 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
         "quantity": F.when(ok, F.col("_q")),
         "unit_price": F.when(ok, F.col("_p")),
     }
-    return df.withColumns(typed).drop("_blank", "_fields", "_n", "_f1", "_f2", "_f3", "_f4", "_f5", "_q", "_p")
+    return df.withColumns(typed).drop("_blank", "_fields", "_five", "_trimmed", "_f1", "_f2", "_f3", "_f4", "_f5", "_q", "_p")
 
 
 def parse_orders(lines: DataFrame) -> DataFrame:

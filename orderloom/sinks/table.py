@@ -18,6 +18,7 @@ from orderloom.schema import TARGET_SCHEMA
 
 VERSION_PREFIX = "v-"
 SUCCESS = "_SUCCESS"
+TAGS = "_tags"
 
 
 class VersionedTable:
@@ -75,13 +76,23 @@ class VersionedTable:
         self.publish(self.spark.createDataFrame([], TARGET_SCHEMA))
         return True
 
-    def publish(self, rows: DataFrame) -> int:
+    def publish(self, rows: DataFrame, tag: str | None = None) -> int:
         """Write ``rows`` as the next version and return its number.
 
         The number is one above every version folder present, published or
         not, so a killed attempt's leftovers are never overwritten or mixed in.
+        A ``tag`` (such as a micro-batch id) is recorded after the version is
+        published, so a writer can tell that its change is already in.
         """
         taken = self._version_dirs()
         number = max(taken) + 1 if taken else 0
         as_table(rows).write.mode("errorifexists").parquet(self.path_of(number))
+        if tag is not None:
+            out = self._fs.create(self._Path(f"{self.location}/{TAGS}/{tag}"), True)
+            out.write(bytearray(str(number).encode()))
+            out.close()
         return number
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a version carrying ``tag`` was published."""
+        return bool(self._fs.exists(self._Path(f"{self.location}/{TAGS}/{tag}")))
