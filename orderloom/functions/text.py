@@ -30,3 +30,17 @@ def split_fields(line: Column) -> Column:
     Quotes are ordinary characters: ``"a,b"`` gives two fields.
     """
     return F.split(line, ",", -1)
+
+
+def computed_once(c: Column) -> Column:
+    """``c`` unchanged, but opaque to filter push-down.
+
+    Spark pushes a filter below the projection that computes its column by
+    substituting the column's expression, once per reference. For the chained
+    checks of an order line that copies the whole chain hundreds of times into
+    the filter. Guarding the value with an always-true condition on
+    ``spark_partition_id()`` (never negative) makes the projection
+    non-deterministic, so a filter on the column is applied after it is
+    computed, once per row.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), c)

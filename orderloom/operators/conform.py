@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import order_tier, stored_price, stored_total, total_amount
+from orderloom.functions.text import computed_once
 from orderloom.operators.validate import with_reject_reason
 from orderloom.schema import ARRIVAL_ORDER, CONTRACT_VIOLATION, KEY, TEXT_LIMITS, VALID
 
@@ -54,13 +55,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             "stored_total": F.when(ok, stored_total(F.col("total_amount"))),
         }
     )
-    df = df.withColumn("violation", F.when(ok, contract_violation()))
+    df = df.withColumn("violation", computed_once(F.when(ok, contract_violation())))
     outcome = F.coalesce(
         F.col("reject_reason"),
         F.when(F.col("violation").isNotNull(), F.lit(CONTRACT_VIOLATION)),
         F.lit(VALID),
     )
-    return df.withColumn("outcome", outcome)
+    return df.withColumn("outcome", computed_once(outcome))
 
 
 def check_table_contract(enriched: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import parse_double, parse_int
-from orderloom.functions.text import is_blank, split_fields, strip_ws
+from orderloom.functions.text import computed_once, is_blank, split_fields, strip_ws
 
 FIELD_NAMES = ["order_id", "category", "sub_category", "quantity", "unit_price"]
 
@@ -69,7 +69,7 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
         .when(~F.col("_five"), F.lit("wrong_field_count"))
         .when(F.col("_q").isNull() | F.col("_p").isNull(), F.lit("non_numeric"))
     )
-    df = df.withColumn("parse_error", error)
+    df = df.withColumn("parse_error", computed_once(error))
     ok = F.col("parse_error").isNull()
     typed = {
         "order_id": F.when(ok, F.col("_f1")),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import computed_once
 from orderloom.operators.parse import with_parsed_fields
 
 ORDER_COLUMNS = ["order_id", "category", "sub_category", "quantity", "unit_price", "total_amount", "order_tier"]
@@ -61,7 +62,8 @@ def validate_orders(parsed_ok: DataFrame) -> DataFrame:
 def with_reject_reason(lines: DataFrame) -> DataFrame:
     """Parse the lines and name the first failed check, or null for valid lines."""
     parsed = with_parsed_fields(lines)
-    return parsed.withColumn("reject_reason", F.coalesce(F.col("parse_error"), rule_failure()))
+    reason = F.coalesce(F.col("parse_error"), rule_failure())
+    return parsed.withColumn("reject_reason", computed_once(reason))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

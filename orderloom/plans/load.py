@@ -134,3 +134,29 @@ def upsert_rows(
         merge.assert_unique_keys(checked)
     version = merge_into(table, checked)
     return LoadResult(version, table.read(version))
+
+
+def load_orders_jdbc(
+    spark: SparkSession,
+    inbox: str,
+    target,
+    run_ts: dt.datetime | str,
+    quarantine_location: str | None = None,
+    batch_size: int = 100,
+    max_retries: int = 3,
+) -> int:
+    """The load with a database table as target: same checks, merge inside the database.
+
+    ``target`` is a ``orderloom.sinks.jdbc.JdbcTarget``. Returns the write
+    attempts used.
+    """
+    from orderloom.sinks.jdbc import upsert_jdbc
+
+    classified = classify_inbox_lines(spark, inbox).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_location:
+            write_quarantine(dropped_lines(classified), quarantine_location)
+        rows = merge.checked_rows(incoming_rows(classified, run_ts))
+        return upsert_jdbc(spark, rows, target, batch_size=batch_size, max_retries=max_retries)
+    finally:
+        classified.unpersist()
