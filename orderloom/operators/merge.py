@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,21 +53,28 @@ def to_table_rows(winners: DataFrame, run_ts) -> DataFrame:
 
 
 def required(c: str) -> Column:
-    """The column, failing the job if it holds a null; typed as non-nullable."""
+    """The column, failing the job if it holds a null; typed as non-nullable.
+
+    The fallback literal after the null check is never used; it only lets
+    Spark type the column NOT NULL.
+    """
     dtype = TARGET_SCHEMA[c].dataType
     guarded = F.when(F.col(c).isNull(), F.raise_error(F.lit(f"null in NOT NULL column {c}")).cast(dtype)).otherwise(
         F.col(c)
     )
-    return F.coalesce(guarded, F.lit(_zero(c)).cast(dtype)).alias(c)
-
-
-def _zero(c: str):
-    dtype = TARGET_SCHEMA[c].dataType.simpleString()
-    if dtype == "string":
-        return ""
-    if dtype == "timestamp":
-        return "1970-01-01 00:00:00"
-    return 0
+    return F.coalesce(guarded, _placeholder(dtype)).alias(c)
+
+
+def _placeholder(dtype) -> Column:
+    """A non-null literal of ``dtype`` whose cast cannot fail."""
+    name = dtype.simpleString()
+    if name == "string":
+        return F.lit("")
+    if name == "timestamp":
+        return F.lit(dt.datetime(1970, 1, 1))
+    if name.startswith("decimal"):
+        return F.lit(decimal.Decimal("0")).cast(dtype)
+    return F.lit(0).cast(dtype)
 
 
 def as_table(df: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import conform, enrich, lines, merge, parse, validate
 from orderloom.schema import KEY, VALID
-from orderloom.sources.tables import read_table
+from orderloom.sources.tables import read_table, spread
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines")
+    """Every landed line, spread over all cores for the per-line checks."""
+    return spread(spark, read_table(spark, tables_dir, "feed_lines"))
 
 
 def object_times(spark: SparkSession, tables_dir: str) -> DataFrame:

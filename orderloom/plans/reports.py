@@ -103,8 +103,7 @@ def stamp_processed_at(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_
 
 def _position_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed position: copies, header check, and outcome (null for line 1)."""
-    landed = read_table(spark, tables_dir, "feed_lines")
-    classified = conform.classify_lines(landed)
+    classified = conform.classify_lines(feed.landed_lines(spark, tables_dir))
     first = F.col("line_no") == F.lit(1)
     return classified.groupBy(
         "object_key",
