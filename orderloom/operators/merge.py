@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.schema import KEY, TARGET_COLUMNS, TARGET_SCHEMA, TEXT_LIMITS
@@ -108,6 +108,21 @@ def checked_rows(incoming: DataFrame) -> DataFrame:
     return incoming.select(checked_id, *[c for c in TARGET_COLUMNS if c != "order_id"])
 
 
+def upsert_in_one_pass(target: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The same merge as ``upsert`` with ``incoming`` evaluated once.
+
+    Table and incoming rows are unioned and each key keeps its incoming row
+    if it has one. This shuffles the table too, but when ``incoming`` is an
+    expensive lazy plan (a whole feed's winners) and cannot be persisted, it
+    avoids computing that plan twice.
+    """
+    both = target.select(*TARGET_COLUMNS, F.lit(0).alias("_incoming")).unionByName(
+        incoming.select(*TARGET_COLUMNS, F.lit(1).alias("_incoming"))
+    )
+    first = Window.partitionBy(*KEY).orderBy(F.col("_incoming").desc())
+    return both.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).select(*TARGET_COLUMNS)
+
+
 def assert_unique_keys(incoming: DataFrame) -> None:
     """Fail when two incoming rows share a key, instead of picking one of them."""
     dup = incoming.groupBy(*KEY).count().where(F.col("count") > 1).limit(1).collect()

@@ -63,7 +63,11 @@ class LoadResult:
 def classify_inbox_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """Header-skipped lines of every inbox object with their outcome and conformed values."""
     scanned = scan_text_lines(spark, inbox)
-    return conform.classify_lines(lines.skip_header_line(scanned)).select(*STAGED_COLUMNS)
+    classified = conform.classify_lines(lines.skip_header_line(scanned))
+    # Only dropped lines need their text (for the quarantine); valid lines are
+    # kept as typed fields, which keeps the persisted frame small.
+    kept_text = F.when(F.col("outcome") != F.lit(VALID), F.col("line")).alias("line")
+    return classified.select(*[kept_text if c == "line" else c for c in STAGED_COLUMNS])
 
 
 def dropped_lines(classified: DataFrame) -> DataFrame:
@@ -79,10 +83,18 @@ def incoming_rows(classified: DataFrame, run_ts, order: list[str] = ARRIVAL_ORDE
     return merge.to_table_rows(conform.latest_per_key(valid, order), run_ts)
 
 
-def merge_into(table: VersionedTable, incoming: DataFrame, base: DataFrame | None = None) -> int:
-    """Upsert ``incoming`` (one row per key) into the newest version and publish the next."""
+def merge_into(table: VersionedTable, incoming: DataFrame, base: DataFrame | None = None, tag: str | None = None) -> int:
+    """Upsert ``incoming`` (one row per key) into the newest version and publish the next.
+
+    The incoming rows feed both the anti join and the union of the merge, so
+    they are persisted for the write: the shuffle that picks them runs once.
+    """
     target = table.read() if base is None else base
-    return table.publish(merge.upsert(target, incoming))
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return table.publish(merge.upsert(target, incoming), tag=tag)
+    finally:
+        incoming.unpersist()
 
 
 def load_orders(

@@ -49,7 +49,7 @@ def incoming_rows(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -
 
 def table_after_load(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """stored_orders after one load of the whole feed (as the load job writes it)."""
-    return merge.upsert(feed.stored_orders(spark, tables_dir), incoming_rows(spark, tables_dir, run_ts))
+    return merge.upsert_in_one_pass(feed.stored_orders(spark, tables_dir), incoming_rows(spark, tables_dir, run_ts))
 
 
 def summary_by_tier(table: DataFrame, run_ts) -> DataFrame:
