@@ -19,6 +19,14 @@ def _text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def _whitespace() -> str:
+    """The one-row relation ``ws`` (column ``w``) with the whitespace set, cut from classified_lines.sql."""
+    text = _text("classified_lines")
+    start = text.index("SELECT chr(1)")
+    end = text.index(" AS w", start)
+    return text[start:end] + " AS w"
+
+
 def with_shared(query: str) -> str:
     """``query`` with the shared relations defined in front of it.
 
@@ -27,7 +35,8 @@ def with_shared(query: str) -> str:
     """
     query = query.strip()
     shared = (
-        "WITH classified AS (\n" + _text("classified_lines") + "\n),\n"
+        "WITH ws AS (\n" + _whitespace() + "\n),\n"
+        "classified AS (\n" + _text("classified_lines") + "\n),\n"
         "winners AS (\n" + _text("winners") + "\n),\n"
         "loaded AS (\n" + _text("table_after_load") + "\n)"
     )
