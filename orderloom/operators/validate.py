@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import computed_once
 from orderloom.operators.parse import with_parsed_fields
 
-ORDER_COLUMNS = ["order_id", "category", "sub_category", "quantity", "unit_price", "total_amount", "order_tier"]
-
-
 def rules() -> list[tuple[str, Column]]:
     """(reason, failing condition) pairs in the order they are checked.
 

@@ -125,12 +125,6 @@ def load_orders(
     return LoadResult(version, table.read(version))
 
 
-def winners_frame(classified: DataFrame, order: list[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Winning lines per key with their positions (for reports on a load)."""
-    valid = classified.where(F.col("outcome") == F.lit(VALID))
-    return conform.latest_per_key(valid, order).select(*KEY, *[c for c in STAGED_COLUMNS if c not in KEY])
-
-
 def upsert_rows(
     spark: SparkSession, table_location: str, incoming: DataFrame, check_unique: bool = True
 ) -> LoadResult:

@@ -14,27 +14,15 @@ from pyspark.sql import functions as F
 from orderloom.operators import conform, merge
 from orderloom.plans import feed
 from orderloom.plans.loads import objects_by_run, run_intervals
-from orderloom.schema import HEADER_LINE, KEY, VALID
+from orderloom.schema import HEADER_LINE, KEY, PARSE_ERRORS, RULE_ERRORS, VALID
 from orderloom.sources.tables import read_table
 
 # The load time stamped by reports that show the table after a load of the feed.
 DEFAULT_RUN_TS = "2024-06-01 00:00:00"
 
-REJECT_OUTCOMES = [
-    "blank_line",
-    "wrong_field_count",
-    "non_numeric",
-    "empty_order_id",
-    "empty_category",
-    "empty_sub_category",
-    "non_positive_quantity",
-    "negative_unit_price",
-]
+REJECT_OUTCOMES = [*PARSE_ERRORS, *RULE_ERRORS]
 
 
-def _count(c) -> F.Column:
-    return F.sum(F.when(c, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per outcome of one full load; valid plus rejected equals input."""
@@ -58,7 +46,7 @@ def summary_by_tier(table: DataFrame, run_ts) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
         F.sum("total_amount").cast("decimal(24,2)").alias("total_amount"),
-        _count(F.col("processed_at") == merge.run_stamp(run_ts)).alias("written_rows"),
+        F.count_if(F.col("processed_at") == merge.run_stamp(run_ts)).alias("written_rows"),
     )
 
 
@@ -120,9 +108,9 @@ def object_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.max(F.col("copies") > 1).alias("landed_twice"),
         F.max("is_header").alias("header_ok"),
-        _count(F.col("outcome") == F.lit(VALID)).alias("valid"),
-        _count(F.col("outcome").isin(*REJECT_OUTCOMES)).alias("rejected"),
-        _count(F.col("outcome") == F.lit("contract_violation")).alias("contract_violations"),
+        F.count_if(F.col("outcome") == F.lit(VALID)).alias("valid"),
+        F.count_if(F.col("outcome").isin(*REJECT_OUTCOMES)).alias("rejected"),
+        F.count_if(F.col("outcome") == F.lit("contract_violation")).alias("contract_violations"),
     )
     won = feed.load_winners(spark, tables_dir).groupBy("object_key").agg(F.count(F.lit(1)).alias("won"))
     objects = read_table(spark, tables_dir, "feed_objects").select("object_key", "producer", "load_id")
@@ -151,7 +139,7 @@ def worst_objects_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     """The k objects with the most rejected lines, for follow-up with their producers."""
     outcomes = feed.line_outcomes(spark, tables_dir)
     per_object = outcomes.groupBy("object_key").agg(
-        _count(F.col("outcome").isin(*REJECT_OUTCOMES)).alias("rejected"),
+        F.count_if(F.col("outcome").isin(*REJECT_OUTCOMES)).alias("rejected"),
         F.count(F.lit(1)).alias("lines"),
     )
     top = per_object.where(F.col("rejected") > 0).orderBy(F.desc("rejected"), F.asc("object_key")).limit(k)

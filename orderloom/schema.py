@@ -45,35 +45,6 @@ RULE_ERRORS = [
 CONTRACT_VIOLATION = "contract_violation"
 VALID = "valid"
 
-# Contract checks on valid lines, in the order they are tested.
-VIOLATIONS = [
-    "too_long_order_id",
-    "too_long_category",
-    "too_long_sub_category",
-    "bad_price",
-    "price_out_of_range",
-    "bad_total",
-    "total_out_of_range",
-]
-
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("object_key", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
-        T.StructField("line", T.StringType(), False),
-    ]
-)
-
-ORDER_COLUMNS = [
-    "order_id",
-    "category",
-    "sub_category",
-    "quantity",
-    "unit_price",
-    "total_amount",
-    "order_tier",
-]
-
 TARGET_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.StringType(), False),

@@ -33,12 +33,6 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
-def apply_required_conf(spark: SparkSession) -> None:
-    """Pin the runtime settings the jobs depend on (all are session-level)."""
-    for key, value in REQUIRED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, as named by ``spark.checkpoint.dir``.
 
