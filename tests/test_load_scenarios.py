@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from orderloom.plans import load
@@ -38,7 +40,7 @@ def test_scan_restores_positions_across_splits(spark, scratch):
     write_object(inbox, "b/small.csv", [HEADER_LINE, "X,C,S,1,1"], 1_700_000_100)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        rows = scan_text_lines(spark, inbox).collect()
+        rows = scan_text_lines(spark, inbox, whole_file_limit=1024).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = {(r.object_key, r.line_no): r.line for r in rows}
@@ -47,12 +49,25 @@ def test_scan_restores_positions_across_splits(spark, scratch):
     assert got == want
 
 
-def test_scan_drops_cr_before_lf_and_reads_empty_files(spark, scratch):
+@pytest.mark.parametrize("limit", [1, 1 << 20])
+def test_scan_drops_cr_before_lf_and_reads_empty_files(spark, scratch, limit):
     inbox = os.path.join(scratch, "inbox")
     write_object(inbox, "crlf.csv", [HEADER_LINE, "A,C,S,1,5", ""], 1_700_000_000, end="\r\n")
     write_object(inbox, "empty.csv", [], 1_700_000_000)
-    rows = sorted((r.object_key, r.line_no, r.line) for r in scan_text_lines(spark, inbox).collect())
-    assert rows == [("crlf.csv", 1, HEADER_LINE), ("crlf.csv", 2, "A,C,S,1,5"), ("crlf.csv", 3, "")]
+    write_object(inbox, "lf.csv", ["a\rb", "", "c"], 1_700_000_000)
+    with open(os.path.join(inbox, "nolf.csv"), "w") as fh:
+        fh.write("x\ny")
+    rows = sorted((r.object_key, r.line_no, r.line) for r in scan_text_lines(spark, inbox, whole_file_limit=limit).collect())
+    assert rows == [
+        ("crlf.csv", 1, HEADER_LINE),
+        ("crlf.csv", 2, "A,C,S,1,5"),
+        ("crlf.csv", 3, ""),
+        ("lf.csv", 1, "a\rb"),
+        ("lf.csv", 2, ""),
+        ("lf.csv", 3, "c"),
+        ("nolf.csv", 1, "x"),
+        ("nolf.csv", 2, "y"),
+    ]
 
 
 def _load(spark, inbox, location, run_ts, quarantine=None):
