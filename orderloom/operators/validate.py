@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import computed_once
 from orderloom.operators.parse import with_parsed_fields
 
+
 def rules() -> list[tuple[str, Column]]:
     """(reason, failing condition) pairs in the order they are checked.
 
@@ -27,7 +28,7 @@ def rules() -> list[tuple[str, Column]]:
     ]
 
 
-RULE_COLUMNS = {
+RULE_REASONS = {
     "require_order_id": "empty_order_id",
     "require_category": "empty_category",
     "require_sub_category": "empty_sub_category",
@@ -46,7 +47,7 @@ def rule_failure() -> Column:
 
 def check_rule(parsed: DataFrame, rule: str, *extra: str) -> DataFrame:
     """Apply one named rule to every parsed line: ``passes`` per line."""
-    reason = RULE_COLUMNS[rule]
+    reason = RULE_REASONS[rule]
     failing = dict(rules())[reason]
     return parsed.select("object_key", "line_no", *extra, (~failing).alias("passes"))
 

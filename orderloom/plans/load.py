@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import conform, lines, merge
-from orderloom.schema import ARRIVAL_ORDER, KEY, VALID
+from orderloom.schema import ARRIVAL_ORDER, VALID
 from orderloom.sinks.quarantine import write_quarantine
 from orderloom.sinks.table import VersionedTable
 from orderloom.sources.text_lines import scan_text_lines

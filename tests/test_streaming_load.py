@@ -31,6 +31,7 @@ def test_stream_matches_batch_and_survives_a_replayed_batch(spark, scratch):
         os.path.join(scratch, "orders"),
         os.path.join(scratch, "outputs"),
         os.path.join(scratch, "checkpoint"),
+        max_files_per_trigger=1,
     )
     t = 1_700_000_000
     for i, wave in enumerate(WAVES):
