@@ -9,7 +9,7 @@ fields AS (
          string_split(line, ',') AS parts
   FROM first_lines
 ),
-judged AS (
+checked AS (
   SELECT object_key, line, is_blank, len(parts) AS n,
          trim(parts[1], (SELECT w FROM ws)) AS f1, trim(parts[2], (SELECT w FROM ws)) AS f2,
          trim(parts[3], (SELECT w FROM ws)) AS f3, trim(parts[4], (SELECT w FROM ws)) AS f4,
@@ -24,4 +24,4 @@ SELECT object_key, line AS first_line,
        AND f1 <> '' AND f2 <> '' AND f3 <> ''
        AND TRY_CAST(f4 AS INTEGER) > 0
        AND NOT (TRY_CAST(regexp_replace(f5, '[fFdD]$', '') AS DOUBLE) < 0) AS first_line_valid
-FROM judged
+FROM checked
