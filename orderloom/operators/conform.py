@@ -103,21 +103,34 @@ def latest_per_key(candidates: DataFrame, order: list[str] = ARRIVAL_ORDER) -> D
     return candidates.withColumn("_rank", arrival_rank(order)).where(F.col("_rank") == F.lit(1)).drop("_rank")
 
 
-def overwritten_lines(candidates: DataFrame, winners: DataFrame) -> DataFrame:
+def overwritten_lines(candidates: DataFrame, order: list[str] = ARRIVAL_ORDER, hot_share: float = 0.001) -> DataFrame:
     """Lines that a later line of the same key displaces, with the line that wins.
 
-    Joins every candidate to its key's winner. The winners are unique per key,
-    so a hot key only repeats one small row; adaptive execution splits the
-    hot key's partition on the candidate side.
+    One aggregation per key yields the winning position (the greatest
+    arrival-order struct) and the key's line count, combining map-side first.
+    Keys holding more than ``hot_share`` of all lines are hot: there are at
+    most ``1 / hot_share`` of them, so their winners are broadcast and their
+    lines are matched where they are, without a shuffle. All other lines are
+    joined to their winners through an ordinary shuffle, in which no key holds
+    more than ``hot_share`` of the lines.
     """
-    w = winners.select(
+    position = F.struct(*[F.col(c) for c in order])
+    stats = candidates.groupBy(*KEY).agg(F.max(position).alias("_winner"), F.count(F.lit(1)).alias("_lines"))
+    total = stats.select(F.sum("_lines")).scalar()
+    is_hot = F.col("_lines") > total * F.lit(hot_share)
+    winners = stats.select(
         *KEY,
-        F.col("object_key").alias("winner_object_key"),
-        F.col("line_no").alias("winner_line_no"),
+        F.col("_winner.object_key").alias("winner_object_key"),
+        F.col("_winner.line_no").alias("winner_line_no"),
+        is_hot.alias("_hot"),
+    )
+    hot = F.broadcast(winners.where(F.col("_hot")).drop("_hot"))
+    lines = candidates.select("object_key", "line_no", *KEY)
+    matched = lines.join(hot, KEY, "inner").unionByName(
+        lines.join(hot.select(*KEY), KEY, "left_anti").join(winners.where(~F.col("_hot")).drop("_hot"), KEY, "inner")
     )
-    joined = candidates.select("object_key", "line_no", *KEY).join(w, KEY, "inner")
     displaced = (F.col("object_key") != F.col("winner_object_key")) | (F.col("line_no") != F.col("winner_line_no"))
-    return joined.where(displaced).select(
+    return matched.where(displaced).select(
         "object_key",
         "line_no",
         "order_id",

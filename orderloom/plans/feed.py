@@ -221,8 +221,8 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overwritten_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines a later line of the same key displaces, with their winner."""
     candidates = upsert_candidates(spark, tables_dir)
-    positions = candidates.select("object_key", "line_no", *KEY).distinct()
-    return conform.overwritten_lines(positions, conform.latest_per_key(candidates))
+    positions = candidates.select("object_key", "line_no", "modified_at", *KEY).distinct()
+    return conform.overwritten_lines(positions)
 
 
 def stored_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
