@@ -61,3 +61,31 @@ def test_hot_key_join_is_split_and_correct(spark):
     expected = sum(1 for r in local if (r.modified_at, r.object_key, r.line_no) != best[(r.order_id, r.sub_category)])
     assert len(rows) == expected
     assert all((r.winner_object_key, r.winner_line_no) == best[(r.order_id, r.sub_category)][1:] for r in rows)
+
+
+def test_hot_object_join_is_split_by_adaptive_execution(spark):
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        lines = spark.range(30000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("hot.csv"))
+            .otherwise(F.concat(F.lit("obj-"), (F.col("id") % 500).cast("string")))
+            .alias("object_key"),
+            (F.col("id") + 2).alias("line_no"),
+        )
+        objects = spark.range(500).select(
+            F.concat(F.lit("obj-"), F.col("id").cast("string")).alias("object_key"), F.col("id").alias("load_id")
+        ).unionByName(spark.createDataFrame([("hot.csv", 999)], "object_key string, load_id long"))
+        joined = lines.join(objects, "object_key", "inner")
+        assert joined.count() == 30000
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
