@@ -221,7 +221,9 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overwritten_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines a later line of the same key displaces, with their winner."""
     candidates = upsert_candidates(spark, tables_dir)
-    positions = candidates.select("object_key", "line_no", "modified_at", *KEY).distinct()
+    # The positions feed three plans (key statistics, hot keys, other keys);
+    # checkpointing them to the shared folder classifies the feed once.
+    positions = candidates.select("object_key", "line_no", "modified_at", *KEY).distinct().checkpoint()
     return conform.overwritten_lines(positions)
 
 
