@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import conform, enrich, lines, merge, parse, validate
 from orderloom.schema import KEY, VALID
+from orderloom.session import scratch_path
+from orderloom.sinks.quarantine import write_quarantine
 from orderloom.sources.tables import read_table, spread
 
 
@@ -140,9 +142,15 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _valid_copies(spark, tables_dir).distinct()
 
 
-def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of header-skipped lines with their first failed check."""
-    return validate.rejected_lines(header_skipped_copies(spark, tables_dir)).distinct()
+def rejected_lines(spark: SparkSession, tables_dir: str, quarantine_location: str | None = None) -> DataFrame:
+    """Quarantine of header-skipped lines with their first failed check, written as a table.
+
+    The table goes to ``quarantine_location`` (default: a new folder under the
+    shared checkpoint folder) and is returned as read back.
+    """
+    location = quarantine_location or scratch_path(spark, "quarantine")
+    write_quarantine(validate.rejected_lines(header_skipped_copies(spark, tables_dir)).distinct(), location)
+    return spark.read.parquet(location)
 
 
 def _enriched_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
