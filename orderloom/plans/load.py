@@ -105,21 +105,24 @@ def load_orders(
     quarantine_location: str | None = None,
     create_if_absent: bool = True,
     order: list[str] = ARRIVAL_ORDER,
+    base: DataFrame | None = None,
 ) -> LoadResult:
     """Load every object below ``inbox`` into the order table at ``table_location``.
 
     ``run_ts`` stamps every row the load writes. When ``quarantine_location``
     is given, dropped lines are written there (replacing an earlier attempt of
     the same load). Running the same load again changes only processed_at.
+    ``base`` replaces the newest version as the table the load merges into,
+    for a first load on top of an existing order table stored elsewhere.
     """
     table = VersionedTable(spark, table_location)
-    if create_if_absent:
+    if create_if_absent and base is None:
         table.create_if_absent()
     classified = classify_inbox_lines(spark, inbox).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_location:
             write_quarantine(dropped_lines(classified), quarantine_location)
-        version = merge_into(table, incoming_rows(classified, run_ts, order))
+        version = merge_into(table, incoming_rows(classified, run_ts, order), base=base)
     finally:
         classified.unpersist()
     return LoadResult(version, table.read(version))
