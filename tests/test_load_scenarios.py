@@ -70,6 +70,16 @@ def test_scan_drops_cr_before_lf_and_reads_empty_files(spark, scratch, limit):
     ]
 
 
+def test_scan_accepts_globs_and_single_files(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    write_object(inbox, "2024/03/a.csv", [HEADER_LINE, "A,C,S,1,5"], 1_700_000_000)
+    write_object(inbox, "2024/04/b.csv", [HEADER_LINE], 1_700_000_000)
+    globbed = {(r.object_key, r.line_no) for r in scan_text_lines(spark, inbox + "/2024/*/*.csv").collect()}
+    assert globbed == {("03/a.csv", 1), ("03/a.csv", 2), ("04/b.csv", 1)}
+    single = {(r.object_key, r.line_no) for r in scan_text_lines(spark, inbox + "/2024/03/a.csv").collect()}
+    assert single == {("a.csv", 1), ("a.csv", 2)}
+
+
 def _load(spark, inbox, location, run_ts, quarantine=None):
     return load.load_orders(spark, inbox, location, run_ts, quarantine_location=quarantine)
 
