@@ -70,7 +70,7 @@ def check_table_contract(enriched: DataFrame) -> DataFrame:
         {"stored_price": stored_price(F.col("unit_price")), "stored_total": stored_total(F.col("total_amount"))}
     )
     return (
-        df.withColumn("violation", contract_violation())
+        df.withColumn("violation", computed_once(contract_violation()))
         .where(F.col("violation").isNotNull())
         .select("object_key", "line_no", "order_id", "violation")
     )
