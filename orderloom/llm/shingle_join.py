@@ -4,11 +4,12 @@ MinHash banding finds the candidates: texts that agree in all rows of a band
 share a bucket. Band and row counts are chosen for the recall wanted at the
 threshold. Texts with equal sets count as one. Within a bucket, every text is
 first compared with the bucket's pivot, the text that shares most buckets with
-others, on the full sets. Texts within the threshold are linked. Jaccard
-distance is a metric, so the distances to the pivot tell which of the other
-pairs can still be similar; only those in which a text isn't linked to the
-pivot are compared as well. So the number of pairs follows the number of texts
-even where thousands of texts are alike, and no link between groups is lost.
+others, on the full sets, and linked to it if similar. Two texts that are both
+linked to the pivot are connected by that. A pair in which one isn't can only
+be similar if both differ from the pivot in the same n-grams, and in many of
+them; so such pairs are looked up by the first of the n-grams in which each
+differs from the pivot, and compared on the full sets too. That keeps the number
+of pairs low where thousands of texts are alike, and loses no connection.
 """
 
 from __future__ import annotations
@@ -66,12 +67,44 @@ def sketches(documents: DataFrame, words: int, bands: int) -> DataFrame:
     return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", sketch("text").alias("s")).select("row", "doc_id", "s.*")
 
 
-def _compared(spark: SparkSession, pairs: DataFrame, grams: DataFrame) -> DataFrame:
-    """The pairs (a, b) with their similarity on the full sets."""
-    left, right = grams.toDF("a", "grams_a"), grams.toDF("b", "grams_b")
+def _compared(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their full sets and similarity."""
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    joined = pairs.join(left, "a").join(right, "b")
-    return written(spark, joined.select("a", "b", (both / (F.size("grams_a") + F.size("grams_b") - both)).alias("similarity")), "pairs")
+    joined = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
+    return joined.withColumn("similarity", both / (F.size("grams_a") + F.size("grams_b") - both))
+
+
+def _telling_grams(similarity: float):
+    """The first of the n-grams in which text a differs from its pivot b; similar texts share one of them.
+
+    Write D for the n-grams in which a text differs from the pivot. Texts x and
+    y are similar if they differ from each other in at most c(|x| + |y|)
+    n-grams, c = (1 - s) / (1 + s), so Dx and Dy must have at least
+    (|Dx| + |Dy| - c(|x| + |y|)) / 2 in common. If x isn't similar to the pivot
+    p, |Dx| > c(|x| + |p|), which gives the bounds below for either text. Of two
+    sets in one order that have n in common, the first |D| - n + 1 of each do
+    share one. The order puts n-grams that the pivot lacks ("added") first: few
+    texts have the same.
+    """
+    c = (1 - similarity) / (1 + similarity)
+    own, pivot, differing = F.size("grams_a"), F.size("grams_b"), F.size("differing")
+    as_far = F.greatest(differing - (1 - similarity) / similarity * own, (differing - c * (own + pivot)) / 2)
+    as_other = (differing + c * (pivot - own)) / 2
+    common = F.when(F.col("similarity") < similarity, F.least(as_far, as_other)).otherwise(as_other)
+    return F.slice("differing", 1, F.greatest(differing + 1 - F.greatest(F.ceil(common - 1e-6), F.lit(1)), F.lit(0)).cast("int"))
+
+
+def _may_be_similar(similarity: float):
+    """Whether texts a and b, which share a telling n-gram, can be similar by their sizes.
+
+    If they share an added one, one of these comes first in their order. Where
+    the shared one is missing from both, it is enough to look at pairs that
+    have only such n-grams in common, and enough of them.
+    """
+    x, y = F.col("sizes"), F.col("sizes_b")
+    apart = (1 - similarity) / (1 + similarity) * (x["all"] + y["all"]) + 1e-6
+    enough = 2 * F.least(x["missing"], y["missing"]) >= x["differing"] + y["differing"] - apart
+    return (F.abs(x["differing"] - y["differing"]) <= apart) & (F.col("added") | enough)
 
 
 def _links(spark: SparkSession, texts: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
@@ -84,18 +117,19 @@ def _links(spark: SparkSession, texts: DataFrame, grams: DataFrame, similarity:
 
     rank = F.struct("known", F.negative("node"))
     pivots = members.join(known, "node").groupBy("bucket").agg(F.max_by("node", rank).alias("pivot"))
-    placed = members.select("bucket", "node").join(pivots, "bucket")
-    to_pivot = placed.filter("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    first = _compared(spark, to_pivot, grams)
-
-    distance = first.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("similarity")).alias("apart"))
-    placed = written(spark, placed.join(distance, ["node", "pivot"]), "placed")
-    reach = 1 - similarity + 1e-9
-    far = placed.filter(F.col("apart") > reach).select("bucket", F.col("node").alias("a"), F.col("apart").alias("apart_a"))
-    near = placed.select("bucket", F.col("node").alias("b"), F.col("apart").alias("apart_b"))
-    open_ = far.join(near, "bucket").filter((F.abs(F.col("apart_a") - F.col("apart_b")) <= reach) & (F.col("a") != F.col("b")))
+    to_pivot = members.join(pivots, "bucket").filter("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    differing = F.concat(F.array_sort(F.array_except("grams_a", "grams_b")), F.array_sort(F.array_except("grams_b", "grams_a")))
+    first = _compared(to_pivot, grams).withColumn("differing", differing)
+    sizes = F.struct(F.size("grams_a").alias("all"), F.size("differing").alias("differing"), F.size(F.array_except("grams_b", "grams_a")).alias("missing"))
+    first = written(spark, first.select("a", "b", "similarity", sizes.alias("sizes"), _telling_grams(similarity).alias("telling")), "to-pivot")
+
+    told = first.select(F.col("b").alias("pivot"), F.posexplode("telling").alias("place", "gram"), "a", "sizes", "similarity")
+    told = told.withColumn("added", F.col("place") < F.col("sizes.differing") - F.col("sizes.missing")).drop("place")
+    far = told.filter(F.col("similarity") < similarity).drop("similarity")
+    other = told.select("pivot", "gram", F.col("a").alias("b"), F.col("sizes").alias("sizes_b"))
+    open_ = far.join(other, ["pivot", "gram"]).filter((F.col("a") != F.col("b")) & _may_be_similar(similarity))
     rest = open_.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    found = first.unionAll(_compared(spark, rest, grams))
+    found = first.select("a", "b", "similarity").unionAll(_compared(rest, grams).select("a", "b", "similarity"))
     return found.filter(F.col("similarity") >= similarity).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
