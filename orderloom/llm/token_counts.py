@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from orderloom.llm.word_tokens import read_definition, shared_tokenizer, words_between_spaces
 from orderloom.session import scratch_path
 
-# Words whose counts are broadcast, and the longest such word: about 20 MB at most on the wire.
-BROADCAST_WORDS = 700_000
+# Words whose counts are broadcast, and the longest such word: about 12 MB at most on the wire.
+BROADCAST_WORDS = 400_000
 BROADCAST_LETTERS = 24
 # Different words that a task gathers before it passes them on.
 GATHERED = 400_000
@@ -60,10 +60,23 @@ def word_table(spark: SparkSession, texts: DataFrame, tokenizer_path: str) -> Da
 
 
 def frequent_counts(words: DataFrame, most: int = BROADCAST_WORDS) -> dict[str, int]:
-    """Token counts of the most frequent short words, at most `most` of them."""
+    """Token counts of the most frequent short words, at most `most` of them.
+
+    The words are counted by steps of their frequency, to find the lowest step
+    that still fits.
+    """
+    step = F.floor(4 * F.log2("uses"))
     short = words.filter(F.length("word") <= BROADCAST_LETTERS)
-    frequent = short.orderBy(F.desc("uses"), "word").limit(most).select("word", "n_tokens").toPandas()
-    return dict(zip(frequent["word"].tolist(), frequent["n_tokens"].tolist()))
+    total, lowest = 0, None
+    for row in short.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        lowest = row["step"]
+    if lowest is None:
+        return {}
+    frequent = short.filter(step >= lowest).select("word", "n_tokens").toArrow()
+    return dict(zip(frequent["word"].to_pylist(), frequent["n_tokens"].to_pylist()))
 
 
 def count_tokens(spark: SparkSession, documents: DataFrame, tokenizer_path: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:

@@ -12,8 +12,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words that a worker remembers; later ones are encoded every time.
-REMEMBERED = 600_000
+# Words that a worker remembers, about 250 MB of them; later ones are encoded every time.
+REMEMBERED = 1_500_000
 
 # Python takes these for white space, the tokenizers library doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -53,27 +53,27 @@ class WordTokenizer:
 
     def _ids(self, stems: list[str]) -> dict[str, bytes]:
         """Ids of parts of words, from memory or from the library in one batch."""
-        new = [stem for stem in dict.fromkeys(stems) if stem not in self.stems]
-        found = {stem: np.array(ids, self.dtype).tobytes() for stem, ids in zip(new, self._encode(new))}
-        for stem in stems:
-            if stem in self.stems:
-                found[stem] = self.stems[stem]
+        found = {stem: self.stems.get(stem) for stem in stems}
+        new = [stem for stem, ids in found.items() if ids is None]
+        fresh = {stem: np.array(ids, self.dtype).tobytes() for stem, ids in zip(new, self._encode(new))}
         if len(self.stems) < REMEMBERED:
-            self.stems.update((stem, found[stem]) for stem in new if len(stem) <= 64)
-        return found
+            self.stems.update((stem, ids) for stem, ids in fresh.items() if len(stem) <= 64)
+        return found | fresh
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian integers of `dtype`; null counts as empty."""
         words, known = words_between_spaces(text), self.known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            stems = {word: _stem(word) for word in words if word not in known}
-        parts = self._ids([part for stem in stems.values() for part in stem])
-        fresh = {word: b"".join(map(parts.__getitem__, stem)) for word, stem in stems.items()}
-        if len(known) < REMEMBERED:
-            known.update((word, ids) for word, ids in fresh.items() if len(word) <= 64)
-        return b"".join([known[word] if word in known else fresh[word] for word in words])
+        rows = list(map(known.get, words))
+        if None in rows:
+            gaps = [place for place, ids in enumerate(rows) if ids is None]
+            stems = {word: _stem(word) for word in map(words.__getitem__, gaps)}
+            parts = self._ids([part for stem in stems.values() for part in stem])
+            fresh = {word: b"".join(map(parts.__getitem__, stem)) for word, stem in stems.items()}
+            for place in gaps:
+                rows[place] = fresh[words[place]]
+            if len(known) < REMEMBERED:
+                known.update((word, ids) for word, ids in fresh.items() if len(word) <= 64)
+        return b"".join(rows)
 
 
 def _stem(word: str) -> tuple[str, ...]:
