@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # How a text is split into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces, words and pairs that a worker remembers, each; what comes later is worked out every time.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def read_ranks(text: str) -> dict[bytes, int]:
@@ -48,7 +48,7 @@ class ByteBpe:
         self.whole: dict[int, bool] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.known_pieces: dict[str, tuple[int, ...]] = {}
-        self.known_words: dict[str, tuple[int, ...] | None] = {}
+        self.known_words: dict[str, tuple[int, ...]] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Merge the lowest-ranked neighbours until none is left; for short byte strings."""
@@ -117,17 +117,18 @@ class ByteBpe:
         a space are split as a whole.
         """
         first, *words = text.split(" ")
-        known, rows = self.known_words, [self._encode_split(first)]
-        for word in words:
-            ids = known.get(word, 0)
-            if ids == 0:
-                if not word or word[0].isspace():
-                    return list(self._encode_split(text))
-                ids = self._encode_split(" " + word)
-                if len(word) <= 64 and len(known) < REMEMBERED:
-                    known[word] = ids
-            rows.append(ids)
-        return list(chain.from_iterable(rows))
+        known = self.known_words
+        rows = list(map(known.get, words))
+        if None in rows:
+            for place, ids in enumerate(rows):
+                if ids is None:
+                    word = words[place]
+                    if not word or word[0].isspace():
+                        return list(self._encode_split(text))
+                    ids = rows[place] = self._encode_split(" " + word)
+                    if len(word) <= 64 and len(known) < REMEMBERED:
+                        known[word] = ids
+        return list(chain(self._encode_split(first), chain.from_iterable(rows)))
 
     def decode(self, ids) -> bytes:
         """The bytes that ids stand for."""
