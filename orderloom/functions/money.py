@@ -14,14 +14,14 @@ def total_amount(quantity: Column, unit_price: Column) -> Column:
     return quantity.cast("double") * unit_price
 
 
-def order_tier(total: Column) -> Column:
-    """LOW below 100, MEDIUM below 1000, else HIGH (NaN and infinity are HIGH).
+def order_tier(total: Column, low_limit: float = LOW_LIMIT, medium_limit: float = MEDIUM_LIMIT) -> Column:
+    """LOW below 100, MEDIUM below 1000 (unless other limits are given), else HIGH (NaN and infinity are HIGH).
 
     Uses the unrounded total: 3 x 33.3333 is LOW though it is stored as 100.00.
     """
     return (
-        F.when(total < F.lit(LOW_LIMIT), F.lit("LOW"))
-        .when(total < F.lit(MEDIUM_LIMIT), F.lit("MEDIUM"))
+        F.when(total < F.lit(low_limit), F.lit("LOW"))
+        .when(total < F.lit(medium_limit), F.lit("MEDIUM"))
         .otherwise(F.lit("HIGH"))
     )
 

@@ -7,7 +7,8 @@ of a load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from orderloom.operators import extract
 from orderloom.session import scratch_path
@@ -19,12 +20,14 @@ from orderloom.sources.tables import read_table
 def prepare_extract(spark: SparkSession, export_path: str, out_path: str, n: int = 100) -> DataFrame:
     """Write the first ``n`` data rows of the Latin-1 export as a UTF-8 extract.
 
-    Returns the extracted rows with ``seq``, their 1-based data row number.
+    Returns the rows read back from the extract, with ``seq``, their 1-based
+    data row number. The few rows are written as one file, in order.
     """
-    export = read_export(spark, export_path)
+    export = read_export(spark, export_path, multiline=True)
     head = extract.first_rows(export, n, ["file_order"], extract.LOAD_COLUMNS)
-    write_extract(head.orderBy("seq"), out_path)
-    return head
+    write_extract(head.coalesce(1).sortWithinPartitions("seq"), out_path)
+    seq = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
+    return read_extract(spark, out_path).select(seq.alias("seq"), *extract.LOAD_COLUMNS)
 
 
 def write_full_extract(spark: SparkSession, export_path: str, out_path: str) -> None:
@@ -34,7 +37,7 @@ def write_full_extract(spark: SparkSession, export_path: str, out_path: str) ->
     in order hold consecutive rows in order; reading the parts by name and
     line restores the export order without funnelling it through one task.
     """
-    export = read_export(spark, export_path)
+    export = read_export(spark, export_path, multiline=True)
     write_extract(export.orderBy("file_order"), out_path)
 
 

@@ -14,12 +14,16 @@ from orderloom.operators import conform, enrich, lines, merge, parse, validate
 from orderloom.schema import KEY, VALID
 from orderloom.session import scratch_path
 from orderloom.sinks.quarantine import write_quarantine
-from orderloom.sources.tables import read_table, spread
+from orderloom.sources.tables import read_table
+
+
+# Copies of a position are alike. Comparing only the position also keeps a price of -0.0, which distinct() makes 0.0.
+POSITION = ["object_key", "line_no"]
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed line, spread over all cores for the per-line checks."""
-    return spread(spark, read_table(spark, tables_dir, "feed_lines"))
+    """Every landed line."""
+    return read_table(spark, tables_dir, "feed_lines")
 
 
 def object_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def skip_header_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header-skipped lines with a blank flag."""
-    return lines.drop_blank_lines(header_skipped_copies(spark, tables_dir)).distinct()
+    return lines.drop_blank_lines(header_skipped_copies(spark, tables_dir)).dropDuplicates(POSITION)
 
 
 def _split_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,12 +63,12 @@ def _split_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comma-split fields of every non-blank line."""
-    return _split_copies(spark, tables_dir).distinct()
+    return _split_copies(spark, tables_dir).dropDuplicates(POSITION)
 
 
 def filter_field_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field count of every non-blank line and whether it is five."""
-    return parse.field_count(_split_copies(spark, tables_dir)).distinct()
+    return parse.field_count(_split_copies(spark, tables_dir)).dropDuplicates(POSITION)
 
 
 def _trimmed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,17 +77,17 @@ def _trimmed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trim_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five stripped fields of every five-field line."""
-    return _trimmed_copies(spark, tables_dir).distinct()
+    return _trimmed_copies(spark, tables_dir).dropDuplicates(POSITION)
 
 
 def parse_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity parsed from every five-field line."""
-    return parse.parse_quantity(_trimmed_copies(spark, tables_dir)).distinct()
+    return parse.parse_quantity(_trimmed_copies(spark, tables_dir)).dropDuplicates(POSITION)
 
 
 def parse_unit_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit price parsed from every five-field line."""
-    return parse.parse_unit_price(_trimmed_copies(spark, tables_dir)).distinct()
+    return parse.parse_unit_price(_trimmed_copies(spark, tables_dir)).dropDuplicates(POSITION)
 
 
 def _parsed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +96,7 @@ def _parsed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed order rows or a parse error for every header-skipped line."""
-    return _parsed_copies(spark, tables_dir).distinct()
+    return _parsed_copies(spark, tables_dir).dropDuplicates(POSITION)
 
 
 def _unparsed_dropped_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,11 +105,11 @@ def _unparsed_dropped_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_unparsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that parsed into order rows."""
-    return _unparsed_dropped_copies(spark, tables_dir).distinct()
+    return _unparsed_dropped_copies(spark, tables_dir).dropDuplicates(POSITION)
 
 
 def _rule(spark: SparkSession, tables_dir: str, rule: str, *extra: str) -> DataFrame:
-    return validate.check_rule(_unparsed_dropped_copies(spark, tables_dir), rule, *extra).distinct()
+    return validate.check_rule(_unparsed_dropped_copies(spark, tables_dir), rule, *extra).dropDuplicates(POSITION)
 
 
 def require_order_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +143,7 @@ def _valid_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines passing all five rules."""
-    return _valid_copies(spark, tables_dir).distinct()
+    return _valid_copies(spark, tables_dir).dropDuplicates(POSITION)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str, quarantine_location: str | None = None) -> DataFrame:
@@ -149,7 +153,7 @@ def rejected_lines(spark: SparkSession, tables_dir: str, quarantine_location: st
     shared checkpoint folder) and is returned as read back.
     """
     location = quarantine_location or scratch_path(spark, "quarantine")
-    write_quarantine(validate.rejected_lines(header_skipped_copies(spark, tables_dir)).distinct(), location)
+    write_quarantine(validate.rejected_lines(header_skipped_copies(spark, tables_dir)).dropDuplicates(POSITION), location)
     return spark.read.parquet(location)
 
 
@@ -159,29 +163,29 @@ def _enriched_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines with total and tier."""
-    return _enriched_copies(spark, tables_dir).distinct()
+    return _enriched_copies(spark, tables_dir).dropDuplicates(POSITION)
 
 
 def total_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded line total of every valid line."""
     cols = ["object_key", "line_no", "quantity", "unit_price", "total_amount"]
-    return _enriched_copies(spark, tables_dir).select(*cols).distinct()
+    return _enriched_copies(spark, tables_dir).select(*cols).dropDuplicates(POSITION)
 
 
 def order_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier of every valid line from its unrounded total."""
     cols = ["object_key", "line_no", "total_amount", "order_tier"]
-    return _enriched_copies(spark, tables_dir).select(*cols).distinct()
+    return _enriched_copies(spark, tables_dir).select(*cols).dropDuplicates(POSITION)
 
 
 def round_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored decimals of every valid line's price and total."""
-    return conform.round_money(_enriched_copies(spark, tables_dir)).distinct()
+    return conform.round_money(_enriched_copies(spark, tables_dir)).dropDuplicates(POSITION)
 
 
 def check_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines the order table's limits could not store."""
-    return conform.check_table_contract(_enriched_copies(spark, tables_dir)).distinct()
+    return conform.check_table_contract(_enriched_copies(spark, tables_dir)).dropDuplicates(POSITION)
 
 
 def classified_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,10 +138,13 @@ def upsert_rows(
     or holding nulls fail the write as well.
     """
     table = VersionedTable(spark, table_location)
-    checked = merge.checked_rows(incoming)
-    if check_unique:
-        merge.assert_unique_keys(checked)
-    version = merge_into(table, checked)
+    checked = merge.checked_rows(incoming).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if check_unique:
+            merge.assert_unique_keys(checked)
+        version = merge_into(table, checked)
+    finally:
+        checked.unpersist()
     return LoadResult(version, table.read(version))
 
 

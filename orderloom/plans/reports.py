@@ -211,10 +211,10 @@ def late_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_keys_per_load(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_keys_per_load(spark: SparkSession, tables_dir: str, log_buckets: int = 14) -> DataFrame:
     """Estimated distinct (order_id, sub_category) among each run's valid lines.
 
-    HyperLogLog++ sketches are merged across tasks, so the cost is one small
+    HyperLogLog sketches, which count small sets exactly, are merged across tasks, so the cost is one small
     sketch per run per task, whatever the number of keys.
     """
     objects = read_table(spark, tables_dir, "feed_objects")
@@ -224,5 +224,5 @@ def approx_distinct_keys_per_load(spark: SparkSession, tables_dir: str, rsd: flo
     valid = feed.classified_copies(spark, tables_dir).where(F.col("outcome") == F.lit(VALID))
     keyed = valid.join(runs, "object_key", "inner")
     return keyed.groupBy(F.col("effective_load_id").alias("load_id")).agg(
-        F.approx_count_distinct(F.struct(*KEY), rsd).alias("approx_keys")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat_ws("\x1f", *KEY), log_buckets)).alias("approx_keys")
     )

@@ -35,7 +35,7 @@ def _csv_options() -> dict[str, str]:
 def write_extract(rows: DataFrame, path: str) -> None:
     """Write the five load columns as UTF-8 CSV part files with a header, replacing ``path``.
 
-    Values keep their spaces; fields holding a comma or quote are quoted
+    Values keep their spaces; fields holding a comma, quote or line break are quoted
     with doubled quotes; nulls are written empty. There is no index column.
     """
     named = rows.select(*[F.col(c).alias(h) for c, h in zip(LOAD_COLUMNS, EXTRACT_HEADER)])
@@ -44,5 +44,5 @@ def write_extract(rows: DataFrame, path: str) -> None:
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract folder back: order_id, category, sub_category, quantity, sales."""
-    df = spark.read.options(**_csv_options()).schema(EXTRACT_SCHEMA).csv(path)
+    df = spark.read.options(**_csv_options(), multiLine="true").schema(EXTRACT_SCHEMA).csv(path)
     return df.select(*[F.col(f"`{h}`").alias(c) for c, h in zip(LOAD_COLUMNS, EXTRACT_HEADER)])

@@ -10,6 +10,7 @@ partial rows; a failed attempt is retried up to ``max_retries`` times.
 
 from __future__ import annotations
 
+import contextlib
 import time
 import uuid
 from collections.abc import Callable
@@ -130,4 +131,9 @@ def upsert_jdbc(
         execute(spark, target, [target.merge_sql(staging), target.drop_sql(staging)])
 
     execute(spark, target, [target.create_table_sql()])
-    return with_retries(attempt, max_retries)
+    try:
+        return with_retries(attempt, max_retries)
+    except Exception:
+        with contextlib.suppress(Exception):  # the load's own failure is the one to report
+            execute(spark, target, [target.drop_sql(staging)])
+        raise

@@ -8,17 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when its files split into fewer tasks.
-
-    A table written as one large row group is read by a single task; the
-    per-line checks are CPU work, so such a scan is redistributed round-robin
-    to the session's parallelism. A large input already has more splits than
-    cores and is left alone, with no shuffle added.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

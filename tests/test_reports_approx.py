@@ -13,7 +13,7 @@ from orderloom.schema import HEADER_LINE
 from tests.conftest import tables_dir
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.1", "odd"])
 def test_distinct_keys_estimate_within_bounds(spark, tables):
     folder = tables_dir(tables)
     approx = {r.load_id: r.approx_keys for r in reports.approx_distinct_keys_per_load(spark, folder).collect()}
