@@ -21,10 +21,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.worker_memory import kept
+
 # How a text is split into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces, words and pairs that a worker remembers, each; what comes later is worked out every time.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def read_ranks(text: str) -> dict[bytes, int]:
@@ -135,16 +137,9 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-_coders: dict[int, ByteBpe] = {}
-
-
 def _coder(shared) -> ByteBpe:
-    """One coder for each vocabulary in a Python worker, kept between tasks for what it remembers."""
-    key = hash(shared.value)
-    if key not in _coders:
-        _coders.clear()
-        _coders[key] = ByteBpe(read_ranks(shared.value))
-    return _coders[key]
+    """The worker's coder for this vocabulary, with what it remembers from earlier tasks."""
+    return kept(("byte bpe", hash(shared.value)), lambda: ByteBpe(read_ranks(shared.value)))
 
 
 def with_bpe_round_trip(spark: SparkSession, documents: DataFrame, ranks_path: str, column: str = "coded") -> DataFrame:
@@ -173,10 +168,12 @@ def with_bpe_ids(spark: SparkSession, documents: DataFrame, ranks_path: str, col
 
     @F.pandas_udf("ids array<int>, intact boolean")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        coder = _coder(shared)
-        ids = [coder.encode(text or "") for text in texts]
-        intact = [coder.decode(own) == (text or "").encode() for own, text in zip(ids, texts)]
-        return pd.DataFrame({"ids": [np.array(own, np.int32) for own in ids], "intact": intact})
+        coder, rows, intact = _coder(shared), [], []
+        for text in texts:
+            ids = coder.encode(text or "")
+            intact.append(coder.decode(ids) == (text or "").encode())
+            rows.append(np.array(ids, np.int32))
+        return pd.DataFrame({"ids": rows, "intact": intact})
 
     return documents.withColumn(column, encode("text"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.words import words_of
+from orderloom.llm.worker_memory import forget
 
 WINDOW = 13
 # Benchmark text held by one search table; larger sets are searched in several passes.
@@ -114,6 +115,7 @@ def with_benchmark_hits(
 def _search(shared):
     @F.pandas_udf(HITS)
     def search(texts: pd.Series) -> pd.DataFrame:
+        forget()
         rows = [find_windows(text, shared.value) for text in texts]
         return pd.DataFrame({
             "n_words": [n for n, _, _ in rows],

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.sampling import bounded_sample, fold_of
+from orderloom.llm.worker_memory import forget
 
 UNKNOWN = "und"
 TERMS = 4096
@@ -135,6 +136,7 @@ def with_language(spark: SparkSession, documents: DataFrame, model: CodewordMode
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
+        forget()
         return shared.value.predict(texts)
 
     return documents.withColumn(column, predict("text"))

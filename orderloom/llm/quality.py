@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.sampling import bounded_sample, fold_of
+from orderloom.llm.worker_memory import forget
 
 SHAPES = 16
 REPEATS = 16  # terms for the share of words equal to the word before
@@ -151,6 +152,7 @@ def with_quality(spark: SparkSession, documents: DataFrame, model: NeighbourVote
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        forget()
         return pd.Series(shared.value.scores(texts))
 
     return documents.withColumn(column, score("text"))

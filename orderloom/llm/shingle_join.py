@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.components import components
 from orderloom.llm.tables import by_id, written
 from orderloom.llm.words import mix, shingles
+from orderloom.llm.worker_memory import forget
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -57,6 +58,7 @@ def sketches(documents: DataFrame, words: int, bands: int) -> DataFrame:
 
     @F.pandas_udf("same binary, bands array<long>, grams array<int>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
+        forget()
         rows = []
         for text in texts:
             grams = shingles(text, words)

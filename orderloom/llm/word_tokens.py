@@ -12,6 +12,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+from orderloom.llm.worker_memory import kept
+
 # Words that a worker remembers, about 250 MB of them; later ones are encoded every time.
 REMEMBERED = 1_500_000
 
@@ -84,16 +86,9 @@ def _stem(word: str) -> tuple[str, ...]:
     return stem, word[len(stem) :]
 
 
-_encoders: dict[int, WordTokenizer] = {}
-
-
 def shared_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer in a Python worker, kept between tasks for the words that it remembers."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordTokenizer(definition)
-    return _encoders[key]
+    """The worker's tokenizer, with the words that it remembers from earlier tasks."""
+    return kept(("words", hash(definition)), lambda: WordTokenizer(definition))
 
 
 def read_definition(path: str) -> str:
