@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.tables import small_batches
 from orderloom.llm.worker_memory import kept
 
 # How a text is split into pieces that are encoded separately.
@@ -179,5 +180,6 @@ def with_bpe_ids(spark: SparkSession, documents: DataFrame, ranks_path: str, col
 
 
 def _shared_ranks(spark: SparkSession, path: str):
+    small_batches(spark)
     with open(path, encoding="ascii") as file:
         return spark.sparkContext.broadcast(file.read())

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.tables import small_batches
 from orderloom.llm.words import words_of
 from orderloom.llm.worker_memory import forget
 
@@ -98,6 +99,7 @@ def with_benchmark_hits(
     with a null id mark words as hit but are not listed; repeated items count
     once.
     """
+    small_batches(spark)
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // table_bytes))

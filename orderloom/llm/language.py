@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.sampling import bounded_sample, fold_of
+from orderloom.llm.tables import small_batches
 from orderloom.llm.worker_memory import forget
 
 UNKNOWN = "und"
@@ -132,6 +133,7 @@ def with_language(spark: SparkSession, documents: DataFrame, model: CodewordMode
     """
     if model is None:
         return documents.withColumn(column, F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous")))
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.sampling import bounded_sample, fold_of
+from orderloom.llm.tables import small_batches
 from orderloom.llm.worker_memory import forget
 
 SHAPES = 16
@@ -148,6 +149,7 @@ def with_quality(spark: SparkSession, documents: DataFrame, model: NeighbourVote
     """
     if model is None:
         return documents.withColumn(column, F.lit(0.5))
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

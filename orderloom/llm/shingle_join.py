@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.components import components
-from orderloom.llm.tables import by_id, written
+from orderloom.llm.tables import by_id, small_batches, written
 from orderloom.llm.words import mix, shingles
 from orderloom.llm.worker_memory import forget
 
@@ -147,6 +147,7 @@ def similar_documents(
     fewer words than an n-gram have all their words as one. Texts without
     words, null ones included, are alone in their class.
     """
+    small_batches(spark)
     table = written(spark, sketches(documents, words, bands_for(similarity, recall)), "sketches")
     copies = written(spark, table.filter("same is not null").groupBy("same").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "copies")
     leaders = copies.select(F.col("node").alias("row"))

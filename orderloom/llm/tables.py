@@ -26,3 +26,14 @@ def by_id(rows: DataFrame, ids: DataFrame, column: str, how: str = "left_semi")
     """
     few = ids.count() <= BROADCAST_IDS
     return rows.join(F.broadcast(ids) if few else ids, column, how)
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have Spark hand texts to its Python workers `rows` at a time, unless the session asks for fewer.
+
+    Spark's own number suits short rows; as many long texts, with what is made
+    of them, take much of a worker's memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))

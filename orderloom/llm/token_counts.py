@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.tables import small_batches
 from orderloom.llm.word_tokens import read_definition, shared_tokenizer, words_between_spaces
 from orderloom.session import scratch_path
 
@@ -47,6 +48,7 @@ def word_table(spark: SparkSession, texts: DataFrame, tokenizer_path: str) -> Da
                     uses.clear()
         yield _rows({"word": list(uses), "uses": list(uses.values())}, _USES)
 
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(read_definition(tokenizer_path))
 
     @F.pandas_udf("int")

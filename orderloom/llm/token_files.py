@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.tables import small_batches
 from orderloom.llm.word_tokens import read_definition, shared_tokenizer
 from orderloom.llm.words import mix
 
@@ -125,6 +126,7 @@ def write_token_files(spark: SparkSession, documents: DataFrame, tokenizer_path:
     as empty. A shard is written under a name of its task's attempt and renamed
     when whole, so a repeated task leaves no half-written shard.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def write_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
