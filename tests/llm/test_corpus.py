@@ -113,7 +113,7 @@ def test_models_on_held_out_documents(spark):
 
 
 def test_models_on_odd_rows(spark):
-    odd = texts(spark, [None, "", "12 !", "a" * 200_000]).withColumn("lang", F.lit(None).cast("string")).withColumn("score", F.lit("own"))
+    odd = texts(spark, [None, "", "12 ½ ² !", "a" * 200_000]).withColumn("lang", F.lit(None).cast("string")).withColumn("score", F.lit("own"))
     assert language.train_language(odd) is None
     assert {r.lang_pred for r in language.with_language(spark, odd, None).select("language.*").collect()} == {"und"}
     known = spark.createDataFrame([(k, text, lang) for k, (text, lang) in enumerate([("the thing with it", "en"), ("der die das und", "de")] * 8)], "doc_id long, text string, lang string")
