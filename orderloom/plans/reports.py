@@ -90,7 +90,7 @@ def stamp_processed_at(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_
 
 
 def _position_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per landed position: copies, header check, and outcome (null for line 1)."""
+    """One row per landed position: copies, header check, key, and outcome (null for line 1)."""
     classified = conform.classify_lines(feed.landed_lines(spark, tables_dir))
     first = F.col("line_no") == F.lit(1)
     return classified.groupBy(
@@ -98,12 +98,13 @@ def _position_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "line_no",
         F.when(first, F.lit(None).cast("string")).otherwise(F.col("outcome")).alias("outcome"),
         (first & (F.col("line") == F.lit(HEADER_LINE))).alias("is_header"),
+        *KEY,
     ).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def object_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed object: lines by outcome of one full load, first line included."""
-    pos = _position_outcomes(spark, tables_dir)
+    pos = _position_outcomes(spark, tables_dir).checkpoint()  # the line checks run once for both counts below
     per_object = pos.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max(F.col("copies") > 1).alias("landed_twice"),
@@ -112,7 +113,8 @@ def object_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("outcome").isin(*REJECT_OUTCOMES)).alias("rejected"),
         F.count_if(F.col("outcome") == F.lit("contract_violation")).alias("contract_violations"),
     )
-    won = feed.load_winners(spark, tables_dir).groupBy("object_key").agg(F.count(F.lit(1)).alias("won"))
+    valid = pos.where(F.col("outcome") == F.lit(VALID)).join(feed.object_times(spark, tables_dir), "object_key", "inner")
+    won = conform.latest_per_key(valid).groupBy("object_key").agg(F.count(F.lit(1)).alias("won"))
     objects = read_table(spark, tables_dir, "feed_objects").select("object_key", "producer", "load_id")
     joined = objects.join(per_object, "object_key", "left").join(won, "object_key", "left")
     zero = F.lit(0).cast("bigint")

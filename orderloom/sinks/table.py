@@ -1,7 +1,13 @@
 """The order table as a folder of immutable Parquet versions.
 
-Each load writes the whole table as a new version folder ``v-<n>`` and never
-touches the version it reads. A version counts as published once Spark's
+A version is either the whole table (``v-<n>``) or the rows that changed since
+the version before it (``c-<n>``), one row per key. Reading starts from the
+newest whole table and lays the changes after it on top, the latest row of each
+key winning. So a small load writes only its own rows; after ``FOLD_AFTER``
+changes in a row the table is written whole again, which bounds what a reader
+has to merge.
+
+Written versions are never touched. A version counts as published once Spark's
 committer has written its ``_SUCCESS`` marker, so readers never see a partial
 load, and the leftovers of a killed attempt (a version folder without the
 marker) are skipped by readers and never reused by writers. One writer at a
@@ -12,58 +18,77 @@ merge is ``DataFrame.mergeInto``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.operators.merge import as_table
+from orderloom.operators.conform import latest_per_key
+from orderloom.operators.merge import as_table, upsert
 from orderloom.schema import TARGET_SCHEMA
 
-VERSION_PREFIX = "v-"
+WHOLE = "v-"
+CHANGES = "c-"
 SUCCESS = "_SUCCESS"
 TAGS = "_tags"
+FOLD_AFTER = 100
 
 
 class VersionedTable:
     """A keyed order table stored as numbered Parquet versions under ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, fold_after: int = FOLD_AFTER):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.fold_after = fold_after
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._root = self._Path(self.location)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _version_dirs(self) -> dict[int, bool]:
-        """Every version folder, published or not."""
+    def _folders(self) -> list[tuple[int, str]]:
+        """Number and name of every version folder, published or not, newest first."""
         if not self._fs.exists(self._root):
-            return {}
-        found = {}
-        for status in self._fs.listStatus(self._root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX) :].isdigit():
-                number = int(name[len(VERSION_PREFIX) :])
-                found[number] = bool(self._fs.exists(self._Path(status.getPath(), SUCCESS)))
-        return found
+            return []
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._root) if status.isDirectory()]
+        return sorted(((int(n[2:]), n) for n in names if n[:2] in (WHOLE, CHANGES) and n[2:].isdigit()), reverse=True)
+
+    def _is_published(self, name: str) -> bool:
+        return bool(self._fs.exists(self._Path(f"{self.location}/{name}/{SUCCESS}")))
 
     def versions(self) -> list[int]:
         """Published version numbers, oldest first."""
-        return sorted(n for n, done in self._version_dirs().items() if done)
+        return sorted(number for number, name in self._folders() if self._is_published(name))
 
     def current_version(self) -> int | None:
-        published = self.versions()
-        return published[-1] if published else None
+        return next((number for number, name in self._folders() if self._is_published(name)), None)
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def path_of(self, version: int) -> str:
-        return f"{self.location}/{VERSION_PREFIX}{version:08d}"
+    def path_of(self, version: int, kind: str = WHOLE) -> str:
+        return f"{self.location}/{kind}{version:08d}"
+
+    def _layers(self, version: int | None) -> list[str]:
+        """Folders that make up the table at a version: its changes, newest first, then the whole table below them."""
+        layers: list[str] = []
+        for number, name in self._folders():
+            if (version is None or number <= version) and self._is_published(name):
+                if not layers and version not in (None, number):
+                    break
+                layers.append(name)
+                if name.startswith(WHOLE):
+                    return layers
+        wanted = "published version" if version is None else f"version {version}"
+        raise FileNotFoundError(f"no {wanted} of the order table at {self.location}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at a published version (default: the newest), typed NOT NULL."""
-        version = self.current_version() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"no published version of the order table at {self.location}")
-        return as_table(self.spark.read.schema(TARGET_SCHEMA).parquet(self.path_of(version)))
+        *changes, whole = self._layers(version)
+        reader = self.spark.read.schema(TARGET_SCHEMA)
+        table = reader.parquet(f"{self.location}/{whole}")
+        if changes:
+            number = F.regexp_extract("_metadata.file_path", rf".*/{CHANGES}(\d+)/", 1).cast("long")
+            rows = reader.parquet(*[f"{self.location}/{name}" for name in changes]).select("*", number.alias("_version"))
+            table = upsert(table, latest_per_key(rows, ["_version"]))
+        return as_table(table)
 
     def create_if_absent(self) -> bool:
         """Publish an empty first version unless a published version exists.
@@ -77,16 +102,27 @@ class VersionedTable:
         return True
 
     def publish(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Write ``rows`` as the next version and return its number.
+        """Write ``rows`` as the whole table of the next version and return its number.
 
-        The number is one above every version folder present, published or
-        not, so a killed attempt's leftovers are never overwritten or mixed in.
         A ``tag`` (such as a micro-batch id) is recorded after the version is
         published, so a writer can tell that its change is already in.
         """
-        taken = self._version_dirs()
-        number = max(taken) + 1 if taken else 0
-        as_table(rows).write.mode("errorifexists").parquet(self.path_of(number))
+        return self._write(rows, WHOLE, tag)
+
+    def publish_changes(self, rows: DataFrame, tag: str | None = None) -> int:
+        """Upsert ``rows``, one per key, by writing only them as the next version; returns its number."""
+        number = self._write(rows, CHANGES, tag)
+        if len(self._layers(number)) > self.fold_after:
+            self.publish(self.read(number))
+        return number
+
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> int:
+        """The number is one above every version folder present, published or
+        not, so a killed attempt's leftovers are never overwritten or mixed in.
+        """
+        taken = self._folders()
+        number = taken[0][0] + 1 if taken else 0
+        as_table(rows).write.mode("errorifexists").parquet(self.path_of(number, kind))
         if tag is not None:
             out = self._fs.create(self._Path(f"{self.location}/{TAGS}/{tag}"), True)
             out.write(bytearray(str(number).encode()))

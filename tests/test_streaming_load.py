@@ -5,10 +5,15 @@ Every object and line here is made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
+
+import pytest
 
 from orderloom.plans import load
-from orderloom.schema import HEADER_LINE
+from orderloom.schema import HEADER_LINE, TARGET_SCHEMA
+from orderloom.sinks.table import VersionedTable
 from orderloom.streaming.load_stream import StreamingLoad
 from tests.test_load_scenarios import write_object
 
@@ -56,3 +61,26 @@ def test_stream_matches_batch_and_survives_a_replayed_batch(spark, scratch):
     assert audit == {"a.csv": (4, 2, 1, 0), "b.csv": (2, 1, 0, 0), "c.csv": (4, 2, 1, 0), "d.csv": (1, 0, 0, 0)}
     counts = {r.order_tier: r.lines for r in stream.tier_counts().collect()}
     assert counts == {"LOW": 2, "MEDIUM": 1, "HIGH": 2}
+
+
+def test_small_upserts_write_only_their_rows(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "orders"), fold_after=3)
+    stamp = dt.datetime(2024, 6, 1)
+
+    def rows(quantities):
+        return spark.createDataFrame([(key, "C", "S", n, Decimal(1), Decimal(n), "LOW", stamp) for key, n in quantities.items()], TARGET_SCHEMA)
+
+    def at(version=None):
+        return {r.order_id: r.quantity for r in table.read(version).collect()}
+
+    table.publish(rows({"A": 1, "B": 1}))
+    second = table.publish_changes(rows({"B": 2, "C": 2}), tag="second")
+    assert spark.read.parquet(table.path_of(second, "c-")).count() == 2 and table.has_tag("second")
+    third = table.publish_changes(rows({"C": 3}))
+    assert at(second) == {"A": 1, "B": 2, "C": 2} and at(third) == at() == {"A": 1, "B": 2, "C": 3}
+    os.makedirs(table.path_of(third + 1, "c-"))  # left by a killed attempt
+    folded = table.publish_changes(rows({"A": 4})) + 1
+    assert table.versions() == [0, second, third, folded - 1, folded]
+    assert spark.read.parquet(table.path_of(folded)).count() == 3 and at() == {"A": 4, "B": 2, "C": 3}
+    with pytest.raises(FileNotFoundError):
+        table.read(third + 1)
