@@ -10,6 +10,11 @@ be similar if both differ from the pivot in the same n-grams, and in many of
 them; so such pairs are looked up by the first of the n-grams in which each
 differs from the pivot, and compared on the full sets too. That keeps the number
 of pairs low where thousands of texts are alike, and loses no connection.
+
+All texts similar to a text are in its class. So the links of each text are
+counted class by class, every member against every other: the members are dealt
+into blocks, and each pair of blocks gives a count for each of its texts, not
+the pairs themselves.
 """
 
 from __future__ import annotations
@@ -30,6 +35,9 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.995  # of pairs just at the threshold; more similar pairs are found more surely
 ROWS = 8
+# Texts and n-grams of a block whose texts are compared at once.
+BLOCK_TEXTS = 1000
+BLOCK_GRAMS = 1_000_000
 
 
 def bands_for(similarity: float, recall: float, rows: int = ROWS) -> int:
@@ -135,16 +143,85 @@ def _links(spark: SparkSession, texts: DataFrame, grams: DataFrame, similarity:
     return found.filter(F.col("similarity") >= similarity).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def similar_counts(sizes_a: np.ndarray, grams_a: np.ndarray, sizes_b: np.ndarray, grams_b: np.ndarray, similarity: float, same: bool) -> np.ndarray:
+    """For each text of block a, then each of block b, how many texts of the other block are similar to it.
+
+    A block's sets of n-grams follow each other in `grams`, each as long as
+    `sizes` says. With `same`, b is a itself: its texts are counted once, and
+    not against themselves.
+    """
+    if same:
+        values, held = np.unique(grams_a, return_counts=True)
+        values = values[held > 1]
+    else:
+        values = np.intersect1d(grams_a, grams_b)
+    both = np.zeros((len(sizes_a), len(sizes_b)), np.float32)
+    places_a, places_b = _places(sizes_a, grams_a, values), _places(sizes_b, grams_b, values)
+    for at in range(0, len(values), 4096):
+        both += _held(places_a, len(sizes_a), at) @ _held(places_b, len(sizes_b), at).T
+    both = both.astype(np.float64)
+    similar = both / (sizes_a[:, None] + sizes_b[None] - both) >= similarity
+    if same:
+        np.fill_diagonal(similar, False)
+        return similar.sum(1)
+    return np.concatenate([similar.sum(1), similar.sum(0)])
+
+
+def _places(sizes: np.ndarray, grams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Column (place in the sorted `values`) and row (text) of every n-gram that is among the values, by column."""
+    if not len(values):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    columns = np.minimum(np.searchsorted(values, grams), len(values) - 1)
+    found = values[columns] == grams
+    columns, rows = columns[found], np.repeat(np.arange(len(sizes)), sizes)[found]
+    order = np.argsort(columns, kind="stable")
+    return columns[order], rows[order]
+
+
+def _held(places: tuple[np.ndarray, np.ndarray], texts: int, at: int, width: int = 4096) -> np.ndarray:
+    """Which texts hold which of the values from `at` on, as ones and zeros."""
+    columns, rows = places
+    part = slice(*np.searchsorted(columns, [at, at + width]))
+    out = np.zeros((texts, width), np.float32)
+    out[rows[part], columns[part] - at] = 1
+    return out
+
+
+def _link_counts(spark: SparkSession, members: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """node and links, the number of similar texts in its class; `members` has the node and root of each text of a class."""
+    members = members.join(grams, "node")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.size("grams")) / BLOCK_GRAMS))
+    large = members.groupBy("root").agg(needed.alias("blocks")).filter("blocks > 1")
+    dealt = members.join(F.broadcast(large), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    packed = dealt.groupBy("root", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")).agg(F.collect_list(F.struct("node", "grams")).alias("texts"))
+    block = F.struct(F.col("texts.node").alias("nodes"), F.transform("texts.grams", F.size).alias("sizes"), F.flatten("texts.grams").alias("grams"))
+    packed = written(spark, packed.select("root", "blocks", "block", block.alias("texts")), "blocks")
+
+    parts, keys = int(spark.conf.get("spark.sql.shuffle.partitions")), ["root", "low", "high"]
+    low = packed.select("root", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"), F.col("texts").alias("a"))
+    high = packed.select("root", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"), F.col("block").alias("high"), F.col("texts").alias("b"))
+    pairs = low.repartition(parts, *keys).join(high.repartition(parts, *keys), keys)
+
+    @F.pandas_udf("array<long>")
+    def counts(sizes_a: pd.Series, grams_a: pd.Series, sizes_b: pd.Series, grams_b: pd.Series, same: pd.Series) -> pd.Series:
+        return pd.Series([similar_counts(*pair[:4], similarity, pair[4]) for pair in zip(sizes_a, grams_a, sizes_b, grams_b, same)], dtype=object)
+
+    same = F.col("low") == F.col("high")
+    nodes = F.when(same, F.col("a.nodes")).otherwise(F.concat("a.nodes", "b.nodes"))
+    counted = pairs.select(nodes.alias("node"), counts("a.sizes", "a.grams", "b.sizes", "b.grams", same).alias("links"))
+    each = counted.select(F.explode(F.arrays_zip("node", "links")).alias("one")).select("one.*")
+    return each.groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def similar_documents(
     spark: SparkSession, documents: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL
 ) -> DataFrame:
     """doc_id, class_id and links for every row of documents.
 
     Documents are in one class if a chain of similar texts connects them;
-    class_id is the smallest doc_id in it. `links` counts the other texts that
-    this text was compared with and found similar to, copies of one text
-    counting once; in large groups these are the central texts. Texts with
-    fewer words than an n-gram have all their words as one. Texts without
+    class_id is the smallest doc_id in it. `links` counts all other texts of the
+    class that are similar to this one, copies of one text counting once. Texts
+    with fewer words than an n-gram have all their words as one. Texts without
     words, null ones included, are alone in their class.
     """
     small_batches(spark)
@@ -152,10 +229,12 @@ def similar_documents(
     copies = written(spark, table.filter("same is not null").groupBy("same").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "copies")
     leaders = copies.select(F.col("node").alias("row"))
     texts = table.select("row", "bands").join(leaders, "row", "left_semi").withColumnRenamed("row", "node")
-    links = written(spark, _links(spark, texts, table.select(F.col("row").alias("node"), "grams"), similarity), "links")
+    grams = table.select(F.col("row").alias("node"), "grams")
+    below = components(spark, written(spark, _links(spark, texts, grams, similarity), "links"))
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    rooted = copies.join(components(spark, links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = below.unionAll(below.select(F.col("root").alias("node"), "root").distinct())
+    degree = _link_counts(spark, members, grams, similarity)
+    rooted = copies.join(below, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
     named = rooted.join(classes, "root").join(degree, "node", "left").select("same", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
     # texts without words match nothing here; a made-up digest spreads them

@@ -20,7 +20,8 @@ def made_up(rng, words, vocabulary=4000):
     return [f"w{rng.randrange(vocabulary)}" for _ in range(words)]
 
 
-def test_similar_texts_share_a_class_and_no_connection_is_lost(spark):
+@pytest.mark.parametrize("block_texts", [1000, 20])
+def test_similar_texts_share_a_class_and_no_link_is_lost(spark, monkeypatch, block_texts):
     rng = random.Random(3)
     base, rows = made_up(rng, 150), [None, "", "?!", "one two", "One, two!", "x " * 9]
     for edits in [0, 0, 1, 1, 2, 2, 3, 3, 4, 5, 6, 8] * 6:
@@ -31,13 +32,16 @@ def test_similar_texts_share_a_class_and_no_connection_is_lost(spark):
     rows += [" ".join(made_up(rng, 80)) for _ in range(40)]
     sets = [set(shingles(row, 5).tolist()) for row in rows]
     root = list(range(len(rows)))
+    similar = {(frozenset(a), frozenset(b)) for a in sets for b in sets if a and b and a != b and len(a & b) >= 0.8 * len(a | b)}
+    links = [sum(a == one for a, _ in similar) for one in sets]
     for a in range(len(rows)):
         for b in range(a):
             if sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and root[a] != root[b]:
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
-    got = {r.doc_id: r.class_id for r in shingle_join.similar_documents(spark, texts(spark, rows)).collect()}
-    assert got == dict(enumerate(root))
+    monkeypatch.setattr(shingle_join, "BLOCK_TEXTS", block_texts)
+    got = {r.doc_id: (r.class_id, r.links) for r in shingle_join.similar_documents(spark, texts(spark, rows)).collect()}
+    assert got == dict(enumerate(zip(root, links)))
     kept = shingle_join.one_of_each_class(spark, texts(spark, rows).withColumn("class_id", F.lit("kept")))
     assert {r.doc_id for r in kept.collect()} == set(root) and kept.columns == ["doc_id", "text", "class_id"]
 
