@@ -1,10 +1,12 @@
-"""Name the licence families that the lines of a document refer to.
-
-A multinomial logistic regression over word n-grams, trained here on notice
-phrases in varying surroundings and on lines of the corpus as the unknown
-class, gives each line a family. The probability it must reach is calibrated on
-unknown lines kept out of the training. A comparison with the family's phrases
-confirms the answer. Everything runs as DataFrame expressions.
+"""Name the licence families that the paragraphs of a document refer to.
+
+A paragraph ends at a line without letters or digits; its lines are joined, so
+wrapped notices are read as a whole. A multinomial logistic regression over word
+n-grams, trained here on licence phrases in varying surroundings and on lines of
+the corpus as the unknown class, weighs each family against unknown. The
+probability it must reach is calibrated on unknown lines kept out of the
+training. A comparison with the family's phrases confirms the answer, so a
+paragraph can name several families. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,18 +19,38 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Phrases by which notices name each family.
+_GPL_NOTICE = "free software you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+_GPL_ONLY = "under the terms of the GNU General Public License version {} as published by the Free Software Foundation"
+# Names, titles, standard notices and opening passages of the licences of each family.
 PHRASES = {
-    "apache-2.0": ["licensed under the Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 licensed", "SPDX-License-Identifier: Apache-2.0"],
-    "mit": ["released under the MIT License", "licensed under the MIT license", "SPDX-License-Identifier: MIT", "the terms of the MIT License"],
-    "bsd": ["licensed under the BSD license", "BSD 3-Clause License", "BSD 2-Clause License", "governed by a BSD-style license"],
-    "gpl-3.0": ["licensed under the GNU General Public License, version 3", "GNU GPL version 3", "SPDX-License-Identifier: GPL-3.0", "GPLv3 license"],
-    "gpl-2.0": ["licensed under the GNU General Public License, version 2", "GNU GPL version 2", "SPDX-License-Identifier: GPL-2.0", "GPLv2 license"],
-    "lgpl": ["GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-2.1", "LGPL license"],
-    "mpl-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "SPDX-License-Identifier: MPL-2.0"],
-    "cc-by": ["licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License", "CC-BY-4.0 license"],
-    "cc-by-sa": ["licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0 license"],
-    "cc-by-nc": ["licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0 license"],
+    "apache-2.0": [
+        "licensed under the Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 licensed", "SPDX-License-Identifier: Apache-2.0", "Apache License Version 2.0, January 2004",
+    ],
+    "mit": [
+        "released under the MIT License", "licensed under the MIT license", "SPDX-License-Identifier: MIT", "the terms of the MIT License", "The MIT License (MIT)", "MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    ],
+    "bsd": [
+        "licensed under the BSD license", "BSD 3-Clause License", "BSD 2-Clause License", "governed by a BSD-style license",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ],
+    "gpl-3.0": [
+        "licensed under the GNU General Public License, version 3", "GNU GPL version 3", "SPDX-License-Identifier: GPL-3.0", "GPLv3 license", "GNU General Public License Version 3, 29 June 2007",
+        _GPL_NOTICE.format("", 3), _GPL_ONLY.format(3),
+    ],
+    "gpl-2.0": [
+        "licensed under the GNU General Public License, version 2", "GNU GPL version 2", "SPDX-License-Identifier: GPL-2.0", "GPLv2 license", "GNU General Public License Version 2, June 1991",
+        _GPL_NOTICE.format("", 2), _GPL_ONLY.format(2),
+    ],
+    "lgpl": [
+        "GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-2.1", "LGPL license", _GPL_NOTICE.format("Lesser ", 3), _GPL_NOTICE.format("Lesser ", 2.1),
+    ],
+    "mpl-2.0": [
+        "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "SPDX-License-Identifier: MPL-2.0", "Mozilla Public License Version 2.0",
+    ],
+    "cc-by": ["licensed under CC BY 4.0", "available under CC BY 4.0", "Creative Commons Attribution 4.0 International License", "CC-BY-4.0 license"],
+    "cc-by-sa": ["licensed under CC BY-SA 4.0", "available under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0 license"],
+    "cc-by-nc": ["licensed under CC BY-NC 4.0", "available under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0 license"],
     "cc0": ["Creative Commons CC0 1.0 Universal", "dedicated to the public domain under a CC0 license", "SPDX-License-Identifier: CC0-1.0"],
 }
 UNKNOWN = "unknown"
@@ -39,9 +61,41 @@ DECOYS = (
     "a driving license is required", "the license was revoked last year", "licensed under a commercial agreement", "all rights reserved", "the license fee is due in version 2 of the contract",
     "see the license for the specific language", "a fishing licence for the public lake", "licensed to practise medicine", "the creative work of the commons committee", "released under pressure from the public",
 )
-# Every phrase holds one of these, so a line without any can't be confirmed and isn't looked at further.
-CUES = r"(?i)licen[sc]|\bgpl|\bgnu|creative commons"
-CONFIRMED = 0.7  # share of a phrase's word pairs that a line must hold
+CONFIRMED = 0.7  # share of a phrase's word pairs that a paragraph must hold
+
+
+def _phrase_pairs(phrase: str) -> list[str]:
+    kept = "".join(c if c.isalnum() or c == "." else " " for c in phrase.lower()).split()
+    words = [word.rstrip(".") for word in kept if word.strip(".")]
+    return [f"{a} {b}" for a, b in zip(words, words[1:])] or words
+
+
+def _telling(family: str, pairs: list[str]) -> list[str]:
+    """Pairs that tell a phrase from the phrases of other families that hold enough of it to confirm it."""
+    others = [set(_phrase_pairs(phrase)) for name, phrases in PHRASES.items() if name != family for phrase in phrases]
+    return sorted({pair for other in others if len(other & set(pairs)) >= CONFIRMED * len(pairs) for pair in set(pairs) - other})
+
+
+def _cues() -> str:
+    """A pattern found in every text that can confirm a phrase.
+
+    A phrase needs all its telling pairs, so one of them will do. Without any,
+    so many pairs are taken that not all of them can be missing.
+    """
+    cues: dict[str, set[str]] = {}
+    for family, phrases in PHRASES.items():
+        for pairs in map(_phrase_pairs, phrases):
+            longest = sorted(_telling(family, pairs), key=len)[-1:] or sorted(set(pairs), key=len)[-int((1 - CONFIRMED) * len(pairs) + 1.001) :]
+            for pair in longest:
+                first, _, second = pair.replace(".", r"\.").partition(" ")
+                cues.setdefault(first, set()).add(second)
+    starts = [first + (r"[^\p{L}\p{N}]+(?:" + "|".join(sorted(seconds)) + ")" if all(seconds) else "") for first, seconds in sorted(cues.items())]
+    return r"(?i)(?<![a-z0-9])(?:" + "|".join(starts) + ")"
+
+
+# Paragraphs without a match can't be confirmed and aren't looked at further.
+CUES = _cues()
+PARAGRAPH_END = r"(?:\r\n?|\n)(?:[^\p{L}\p{N}\r\n]*(?:\r\n?|\n))+"
 
 
 @dataclass
@@ -49,7 +103,7 @@ class LicenceModel:
     families: list[str]
     bias: list[float]
     weights: dict[str, list[float]]  # by n-gram
-    least: float  # calibrated probability that a family needs
+    least: float  # calibrated probability, against unknown, that a family needs
 
 
 def _let(value: Column, use) -> Column:
@@ -76,7 +130,10 @@ def train_licences(spark: SparkSession, documents: DataFrame, unknown_lines: int
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < (1 << 30) * min(1.0, unknown_lines / max(1, total))
     line = F.split("text", r"[\r\n]+")[0]
     corpus = documents.filter(chosen).select(F.lit(UNKNOWN).alias("family"), F.substring(line, 1, 400).alias("line")).filter(~F.col("line").rlike(CUES))
-    rows = spark.createDataFrame(known + decoys, "family string, line string").unionAll(corpus)
+    phrases = [F.struct(F.lit(family).alias("family"), F.lit(phrase).alias("phrase")) for family, texts in PHRASES.items() for phrase in texts]
+    hosted = corpus.withColumn("one", F.array(*phrases)[F.pmod(F.xxhash64("line"), F.lit(len(phrases))).cast("int")])
+    hosted = hosted.select("one.family", F.concat_ws(" ", "line", "one.phrase").alias("line"))  # phrases amid other text
+    rows = spark.createDataFrame(known + decoys, "family string, line string").unionAll(corpus).unionAll(hosted)
     rows = rows.select("family", "line", word_grams(F.col("line")).alias("grams"), (F.pmod(F.xxhash64("line"), F.lit(3)) == 0).alias("kept_out")).cache()
 
     families = [UNKNOWN, *sorted(PHRASES)]
@@ -87,48 +144,46 @@ def train_licences(spark: SparkSession, documents: DataFrame, unknown_lines: int
     weights = fitted.coefficientMatrix.toArray()
     used = {gram: weights[:, k].tolist() for k, gram in enumerate(counter.vocabulary) if abs(weights[:, k]).max() > 1e-6}
     unknown = fitted.transform(counter.transform(rows.filter((F.col("family") == UNKNOWN) & F.col("kept_out"))))
-    highest = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
-    least = unknown.agg(F.percentile_approx(highest, 0.995)).first()[0]
+    chances = vector_to_array("probability")
+    highest = F.array_max(F.slice(chances, 2, len(families)))
+    least = unknown.agg(F.percentile_approx(highest / (highest + chances[0]), 0.995)).first()[0]
     rows.unpersist()
     return LicenceModel(families, fitted.interceptVector.toArray().tolist(), used, max(0.5, min(0.95, least or 0.5)))
 
 
-def _judged(line: Column, model: LicenceModel) -> Column:
-    """family and probability of a line."""
+def _judged(paragraph: Column, model: LicenceModel) -> Column:
+    """family, probability and line for each family that a paragraph names."""
     weights = F.create_map(*[F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for item in model.weights.items() for x in item])
     none = F.array(*[F.lit(0.0)] * len(model.families))
-    phrases = {family: [_phrase_pairs(phrase) for phrase in texts] for family, texts in PHRASES.items()}
+
+    def confirmed(grams: Column, family: str) -> Column:
+        held = []
+        for pairs in map(_phrase_pairs, PHRASES[family]):
+            enough = F.size(F.array_intersect(grams, F.array(*map(F.lit, pairs)))) >= CONFIRMED * len(set(pairs))
+            telling = _telling(family, pairs)
+            held.append(enough & (F.size(F.array_except(F.array(*map(F.lit, telling)), grams)) == 0) if telling else enough)
+        return F.greatest(*held)
 
     def judge(grams: Column) -> Column:
         sums = F.aggregate(grams, F.array(*map(F.lit, model.bias)), lambda total, gram: F.zip_with(total, F.coalesce(weights[gram], none), lambda a, b: a + b))
-        return _let(sums, lambda total: choose(grams, total))
-
-    def choose(grams: Column, total: Column) -> Column:
-        top = F.array_max(total)
-        chance = 1 / F.aggregate(total, F.lit(0.0), lambda s, x: s + F.exp(x - top))
-        family = F.element_at(F.array(*map(F.lit, model.families)), F.array_position(total, top).cast("int"))
-        confirmed = F.lit(False)
-        for name, texts in phrases.items():
-            held = [F.size(F.array_intersect(grams, F.array(*map(F.lit, pairs)))) >= CONFIRMED * len(pairs) for pairs in texts]
-            confirmed = F.when(family == name, F.greatest(*held)).otherwise(confirmed)
-        sure = (family != UNKNOWN) & (chance >= model.least) & confirmed
-        return F.struct(F.when(sure, family).otherwise(UNKNOWN).alias("family"), chance.alias("probability"), line.alias("line"))
+        return _let(sums, lambda total: F.filter(F.array(*[choose(grams, total, k) for k in range(1, len(model.families))]), lambda one: one.isNotNull()))
 
-    return _let(word_grams(line), judge)
+    def choose(grams: Column, total: Column, k: int) -> Column:
+        chance = 1 / (1 + F.exp(total[0] - total[k]))
+        named = F.struct(F.lit(model.families[k]).alias("family"), chance.alias("probability"), paragraph.alias("line"))
+        return F.when((chance >= model.least) & confirmed(grams, model.families[k]), named)
 
-
-def _phrase_pairs(phrase: str) -> list[str]:
-    kept = "".join(c if c.isalnum() or c == "." else " " for c in phrase.lower()).split()
-    words = [word.rstrip(".") for word in kept if word.strip(".")]
-    return [f"{a} {b}" for a, b in zip(words, words[1:])] or words
+    return _let(word_grams(paragraph), judge)
 
 
 def with_licences(documents: DataFrame, model: LicenceModel, column: str = "licences") -> DataFrame:
-    """Add an array of (family, probability, line) for the lines that name a licence, in their order.
+    """Add an array of (family, probability, line) for the paragraphs that name licences, in their order.
 
-    It is empty for texts that name none, null and empty ones included.
+    `line` is the paragraph with its lines joined. One that names several
+    families has an entry for each. The array is empty for texts that name none,
+    null and empty ones included.
     """
-    cued = F.when(F.col("text").rlike(CUES), F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(CUES)))
-    lines = F.coalesce(cued, F.array().cast("array<string>"))
-    found = F.filter(F.transform(lines, lambda line: _judged(line, model)), lambda one: one["family"] != UNKNOWN)
-    return documents.withColumn(column, found)
+    cued = F.when(F.col("text").rlike(CUES), F.filter(F.split("text", PARAGRAPH_END), lambda paragraph: paragraph.rlike(CUES)))
+    paragraphs = F.coalesce(cued, F.array().cast("array<string>"))
+    joined = F.transform(paragraphs, lambda paragraph: F.trim(F.regexp_replace(paragraph, r"[\r\n]+", " ")))
+    return documents.withColumn(column, F.flatten(F.transform(joined, lambda paragraph: _judged(paragraph, model))))

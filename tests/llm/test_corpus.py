@@ -135,3 +135,23 @@ def test_licence_families(spark):
     found = licences.with_licences(rows, licences.train_licences(spark, rows)).orderBy("doc_id").collect()
     families = [[one.family for one in row.licences] for row in found]
     assert families == [["apache-2.0"], ["mit"], ["gpl-3.0"], ["cc-by-nc"], [], [], ["mit", "apache-2.0"]] + [[]] * 8
+
+
+def test_licence_titles_bodies_and_wrapped_notices(spark):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    wanted = {
+        "The MIT License (MIT)\n\nCopyright (c) 2020": ["mit"],
+        "                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/": ["apache-2.0"],
+        "Mozilla Public License Version 2.0\n====": ["mpl-2.0"],
+        gpl.format("", 3): ["gpl-3.0"],
+        gpl.format("", 2): ["gpl-2.0"],
+        gpl.format("Lesser ", 3): ["lgpl"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights": ["mit"],
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:": ["bsd"],
+        "Text is available under CC BY-SA 4.0": ["cc-by-sa"],
+        "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.": ["apache-2.0", "mit"],
+    }
+    rows = texts(spark, [*wanted] + [f"some harmless line about {word}" for word in ("trees", "rivers", "music", "bread", "roads", "tea")])
+    found = licences.with_licences(rows, licences.train_licences(spark, rows)).orderBy("doc_id").collect()
+    assert {row.text: [one.family for one in row.licences] for row in found[: len(wanted)]} == wanted
+    assert not any(row.licences for row in found[len(wanted) :])
