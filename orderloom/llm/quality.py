@@ -1,8 +1,9 @@
 """Quality scores by nearest-neighbour voting in a latent space.
 
 Every text becomes a vector: counts of character-shape trigrams and of words
-that repeat the word before them, weighted by rarity and projected on the
-leading singular vectors of a labelled sample (latent semantic analysis). The
+that repeat the word before them, and beside these its hashed words, weighted by
+rarity and projected on the leading singular vectors of a labelled sample
+(latent semantic analysis). Form and wording have the same weight. The
 labelled vectors are broadcast, every document is compared with all of them by
 exact blocked cosine products, and its nearest neighbours vote with their
 labels, weighted by similarity.
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.sampling import bounded_sample, fold_of
 from orderloom.llm.tables import small_batches
+from orderloom.llm.words import shingles
 from orderloom.llm.worker_memory import forget
 
 SHAPES = 16
 REPEATS = 16  # terms for the share of words equal to the word before
-TERMS = SHAPES**3 + REPEATS
+FORM = SHAPES**3 + REPEATS
+WORD_BITS = 12  # of a word's hash
+TERMS = FORM + (1 << WORD_BITS)
 
 
 def _shape_table() -> np.ndarray:
@@ -74,6 +78,7 @@ def term_weights(texts: pd.Series) -> np.ndarray:
         words = text.split()
         repeated = sum(map(eq, words, words[1:])) / max(1, len(words))
         out[i, SHAPES**3 + min(REPEATS - 1, int(repeated * REPEATS))] = 1 + len(words) * (repeated > 0.05)
+        out[i, FORM:] = np.bincount((shingles(text, 1) >> np.uint64(64 - WORD_BITS)).astype(np.int64), minlength=1 << WORD_BITS)
     return np.log1p(out)
 
 
@@ -88,7 +93,7 @@ class NeighbourVote:
     neighbours: int
 
     def embed(self, weights: np.ndarray) -> np.ndarray:
-        return _unit(_unit(weights * self.rarity) @ self.projection)
+        return _unit(_balanced(weights * self.rarity) @ self.projection)
 
     def scores(self, texts: pd.Series, block: int = 256) -> np.ndarray:
         """Share of similarity-weighted votes for label 1, block by block."""
@@ -106,17 +111,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def fit_neighbour_vote(weights: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 15) -> NeighbourVote:
+def _balanced(rows: np.ndarray) -> np.ndarray:
+    """The same rows, scaled in place so that the terms of form and of wording each have length 1."""
+    for part in (rows[:, :FORM], rows[:, FORM:]):
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12)
+    return rows
+
+
+def fit_neighbour_vote(weights: np.ndarray, labels: np.ndarray, dimensions: int = 96, neighbours: int = 15) -> NeighbourVote:
     """Fit the latent space on the term weights of labelled texts."""
     rarity = np.log((1 + len(weights)) / (1 + (weights > 0).sum(0))).astype(np.float32) + 0.1
-    rows = _unit(weights * rarity)
+    rows = _balanced(weights * rarity)
     dimensions = min(dimensions, *rows.shape)
     basis = np.random.default_rng(0).standard_normal((rows.shape[1], min(rows.shape[1], dimensions + 16))).astype(np.float32)
     for _ in range(4):  # subspace iteration
         basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
     _, _, turn = np.linalg.svd(rows @ basis, full_matrices=False)
     model = NeighbourVote(rarity, (basis @ turn[:dimensions].T).astype(np.float32), np.empty(0), labels.astype(np.float64), neighbours)
-    model.vectors = model.embed(weights)
+    model.vectors = np.vstack([model.embed(weights[at : at + 256]) for at in range(0, len(weights), 256)])
     return model
 
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,16 @@ def test_models_on_held_out_documents(spark):
     assert named.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
 
 
+def test_quality_learns_from_wording_alone():
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(460)]
+    common, telling = words[:400], (words[400:430], words[430:])
+    labels = np.array([k % 2 for k in range(800)])
+    rows = pd.Series([" ".join(rng.choice(telling[label] if rng.random() < 0.25 else common) for _ in range(80)) for label in labels])
+    model = quality.fit_neighbour_vote(quality.term_weights(rows[:600]), labels[:600])
+    assert ((model.scores(rows[600:]) > 0.5) == labels[600:]).mean() > 0.95
+
+
 def test_models_on_odd_rows(spark):
     odd = texts(spark, [None, "", "12 ½ ² !", "a" * 200_000]).withColumn("lang", F.lit(None).cast("string")).withColumn("score", F.lit("own"))
     assert language.train_language(odd) is None
