@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import byte_bpe, decontaminate, language, licences, quality, shingle_join, token_counts, token_files, url_filter, vector_search
+from orderloom.llm import (
+    byte_bpe, decontaminate, filter_audit, language, licences, quality, shingle_join, simhash, token_alignment, token_counts, token_files, url_filter,
+    vector_search,
+)
 from orderloom.llm.sampling import fold_of
 from orderloom.session import scratch_path
 
@@ -97,3 +100,18 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds a training sequence."""
     counted = token_counts.count_tokens(spark, _table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of near fingerprints that it belongs to."""
+    return simhash.near_fingerprints(spark, _table(spark, tables, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order and at every step."""
+    return filter_audit.audit_filters(spark, _table(spark, tables, "documents"), _table(spark, tables, "labels"))
+
+
+def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    return token_alignment.align_documents(spark, _table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))

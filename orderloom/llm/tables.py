@@ -28,6 +28,21 @@ def by_id(rows: DataFrame, ids: DataFrame, column: str, how: str = "left_semi")
     return rows.join(F.broadcast(ids) if few else ids, column, how)
 
 
+def with_values(rows: DataFrame, values: DataFrame, key: str, hot: int = 1000) -> DataFrame:
+    """Join to each row the values of its key; every key has one row in `values`, with its number of `uses` in rows.
+
+    Keys that hold more than one in `hot` of all rows are fewer than `hot`.
+    Their values are broadcast, so their rows aren't moved; all other keys are
+    joined by a shuffle, in which none is large.
+    """
+    total = values.agg(F.sum("uses")).first()[0] or 0
+    frequent = values.filter(F.col("uses") * hot > total)
+    others = values.filter(F.col("uses") * hot <= total)
+    here = rows.join(F.broadcast(frequent.drop("uses")), key)
+    elsewhere = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return here.unionByName(elsewhere.join(others.drop("uses"), key))
+
+
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Have Spark hand texts to its Python workers `rows` at a time, unless the session asks for fewer.
 
