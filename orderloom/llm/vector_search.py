@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 20_000
 LEAF = 64
+# Cosines that agree in so many digits are ties; the rest of a double is rounding.
+DIGITS = 12
 # Share of the present search radius within which the far side is still searched.
-FACTOR = 0.6
+FACTOR = 0.2
 
 
 class VantageTree:
@@ -42,7 +44,8 @@ class VantageTree:
     def search(self, queries: np.ndarray, barred: np.ndarray, own_ids: np.ndarray, wanted: int, spare: int, factor: float) -> np.ndarray:
         """Positions of the `wanted` nearest points of each query and `spare` more, -1 where there are none.
 
-        Points with the id in `barred` don't count for their query.
+        Of points that are equally near, the first ones are found. Points with
+        the id in `barred` don't count for their query.
         """
         found = np.full((len(queries), wanted + spare), -1)
         apart = np.full(found.shape, np.inf)
@@ -51,11 +54,11 @@ class VantageTree:
             if not len(asked):
                 return
             if isinstance(node, np.ndarray):
-                away = np.sqrt(np.maximum(0, 2 - 2 * queries[asked] @ self.points[node].T))
+                away = np.sqrt(np.maximum(0, 2 - 2 * (queries[asked] @ self.points[node].T).round(DIGITS)))
                 away[own_ids[node][None] == barred[asked][:, None]] = np.inf
                 both = np.concatenate([apart[asked], away], 1)
                 places = np.concatenate([found[asked], np.broadcast_to(node, away.shape)], 1)
-                best = np.argsort(both, 1, kind="stable")[:, : found.shape[1]]
+                best = np.lexsort((places, both))[:, : found.shape[1]]
                 apart[asked] = np.take_along_axis(both, best, 1)
                 found[asked] = np.take_along_axis(places, best, 1)
                 return
@@ -112,6 +115,7 @@ def nearest(
     def search(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if own.empty or asking.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own = own.sort_values("vec_id", ignore_index=True)
         ids, query_ids = own["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
         points, wanted = _rows(own["embedding"]), _rows(asking["embedding"])
         found = VantageTree(_unit(points)).search(_unit(wanted), query_ids, ids, k, k + 1, factor)
@@ -121,7 +125,7 @@ def nearest(
 
     keys = ["length", "shard", "block"]
     found = candidates.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     best = found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")
 
