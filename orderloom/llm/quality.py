@@ -118,17 +118,44 @@ def _balanced(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
-def fit_neighbour_vote(weights: np.ndarray, labels: np.ndarray, dimensions: int = 96, neighbours: int = 15) -> NeighbourVote:
-    """Fit the latent space on the term weights of labelled texts."""
-    rarity = np.log((1 + len(weights)) / (1 + (weights > 0).sum(0))).astype(np.float32) + 0.1
-    rows = _balanced(weights * rarity)
-    dimensions = min(dimensions, *rows.shape)
-    basis = np.random.default_rng(0).standard_normal((rows.shape[1], min(rows.shape[1], dimensions + 16))).astype(np.float32)
+class SparseRows:
+    """Term weights of many texts, kept without their zeros; a slice gives them in full."""
+
+    def __init__(self, packed: list[bytes]) -> None:
+        self.packed = packed
+
+    def __len__(self) -> int:
+        return len(self.packed)
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        rows = self.packed[part]
+        out = np.zeros((len(rows), TERMS), np.float32)
+        for row, data in zip(out, rows):
+            terms, values = np.frombuffer(data, np.uint16).reshape(2, -1)
+            row[terms] = values.view(np.float16)
+        return out
+
+    @staticmethod
+    def pack(row: np.ndarray) -> bytes:
+        terms = np.flatnonzero(row)
+        return terms.astype(np.uint16).tobytes() + row[terms].astype(np.float16).tobytes()
+
+
+def fit_neighbour_vote(weights: np.ndarray | SparseRows, labels: np.ndarray, dimensions: int = 96, neighbours: int = 15, block: int = 256) -> NeighbourVote:
+    """Fit the latent space on the term weights of labelled texts, which are gone through block by block."""
+    blocks = [slice(at, at + block) for at in range(0, len(weights), block)]
+    rarity = np.log((1 + len(weights)) / (1 + sum((weights[part] > 0).sum(0) for part in blocks))).astype(np.float32) + 0.1
+    dimensions = min(dimensions, len(weights), TERMS)
+    basis = np.random.default_rng(0).standard_normal((TERMS, min(TERMS, dimensions + 16))).astype(np.float32)
     for _ in range(4):  # subspace iteration
-        basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
-    _, _, turn = np.linalg.svd(rows @ basis, full_matrices=False)
+        turned = np.zeros_like(basis)
+        for part in blocks:
+            rows = _balanced(weights[part] * rarity)
+            turned += rows.T @ (rows @ basis)
+        basis, _ = np.linalg.qr(turned)
+    _, _, turn = np.linalg.svd(np.vstack([_balanced(weights[part] * rarity) @ basis for part in blocks]), full_matrices=False)
     model = NeighbourVote(rarity, (basis @ turn[:dimensions].T).astype(np.float32), np.empty(0), labels.astype(np.float64), neighbours)
-    model.vectors = np.vstack([model.embed(weights[at : at + 256]) for at in range(0, len(weights), 256)])
+    model.vectors = np.vstack([model.embed(weights[part]) for part in blocks])
     return model
 
 
@@ -144,13 +171,13 @@ def train_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500
 
     @F.pandas_udf("binary")
     def weights(texts: pd.Series) -> pd.Series:
-        return pd.Series([row.tobytes() for row in term_weights(texts).astype(np.float16)])
+        return pd.Series([SparseRows.pack(row) for at in range(0, len(texts), 256) for row in term_weights(texts.iloc[at : at + 256])])
 
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", weights("text").alias("w")).toPandas()
     if rows.empty:
         return None
     rows = rows.sort_values(["doc_id", "w"])
-    return fit_neighbour_vote(np.stack([np.frombuffer(w, np.float16) for w in rows.w]).astype(np.float32), rows.quality.to_numpy())
+    return fit_neighbour_vote(SparseRows(rows.w.to_list()), rows.quality.to_numpy())
 
 
 def with_quality(spark: SparkSession, documents: DataFrame, model: NeighbourVote | None, column: str = "score") -> DataFrame:
