@@ -20,6 +20,7 @@ the pairs themselves.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -213,6 +214,37 @@ def _link_counts(spark: SparkSession, members: DataFrame, grams: DataFrame, simi
     return each.groupBy("node").agg(F.sum("links").alias("links"))
 
 
+@dataclass
+class Classes:
+    """Written tables of a similarity join: every document's sketch, and every different text with its class."""
+
+    table: DataFrame
+    texts: DataFrame  # same, node, first_id and root
+    below: DataFrame  # node and root of every text but the roots
+
+    def named(self) -> DataFrame:
+        """same, node and class_id, the smallest doc_id of the class."""
+        ids = self.texts.groupBy("root").agg(F.min("first_id").alias("class_id"))
+        return self.texts.join(ids, "root").select("same", "node", "class_id")
+
+    def of_documents(self, values: DataFrame) -> DataFrame:
+        """Every document with the values of its text; texts without words match nothing and are spread by a made-up digest."""
+        own = F.coalesce("same", F.col("row").cast("string").cast("binary"))
+        return self.table.select("doc_id", own.alias("same")).join(values, "same", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def similar_classes(spark: SparkSession, documents: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> Classes:
+    """Find which documents a chain of similar texts connects."""
+    small_batches(spark)
+    table = written(spark, sketches(documents, words, bands_for(similarity, recall)), "sketches")
+    copies = written(spark, table.filter("same is not null").groupBy("same").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "copies")
+    leaders = copies.select(F.col("node").alias("row"))
+    texts = table.select("row", "bands").join(leaders, "row", "left_semi").withColumnRenamed("row", "node")
+    grams = table.select(F.col("row").alias("node"), "grams")
+    below = components(spark, written(spark, _links(spark, texts, grams, similarity), "links"))
+    return Classes(table, copies.join(below, "node", "left").withColumn("root", F.coalesce("root", "node")), below)
+
+
 def similar_documents(
     spark: SparkSession, documents: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL
 ) -> DataFrame:
@@ -224,23 +256,11 @@ def similar_documents(
     with fewer words than an n-gram have all their words as one. Texts without
     words, null ones included, are alone in their class.
     """
-    small_batches(spark)
-    table = written(spark, sketches(documents, words, bands_for(similarity, recall)), "sketches")
-    copies = written(spark, table.filter("same is not null").groupBy("same").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "copies")
-    leaders = copies.select(F.col("node").alias("row"))
-    texts = table.select("row", "bands").join(leaders, "row", "left_semi").withColumnRenamed("row", "node")
-    grams = table.select(F.col("row").alias("node"), "grams")
-    below = components(spark, written(spark, _links(spark, texts, grams, similarity), "links"))
-
-    members = below.unionAll(below.select(F.col("root").alias("node"), "root").distinct())
-    degree = _link_counts(spark, members, grams, similarity)
-    rooted = copies.join(below, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    named = rooted.join(classes, "root").join(degree, "node", "left").select("same", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
-    # texts without words match nothing here; a made-up digest spreads them
-    own = F.coalesce("same", F.col("row").cast("string").cast("binary"))
-    out = table.select("doc_id", own.alias("same")).join(named, "same", "left")
-    return out.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    found = similar_classes(spark, documents, words, similarity, recall)
+    members = found.below.unionAll(found.below.select(F.col("root").alias("node"), "root").distinct())
+    degree = _link_counts(spark, members, found.table.select(F.col("row").alias("node"), "grams"), similarity)
+    out = found.of_documents(found.named().join(degree, "node", "left"))
+    return out.select("doc_id", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
 
 
 def one_of_each_class(spark: SparkSession, documents: DataFrame, **settings) -> DataFrame:
@@ -248,6 +268,6 @@ def one_of_each_class(spark: SparkSession, documents: DataFrame, **settings) ->
 
     Rows that share a doc_id stay or go together. Rows without a doc_id stay.
     """
-    classed = similar_documents(spark, documents, **settings)
-    gone = written(spark, classed.filter("doc_id != class_id").select("doc_id").distinct(), "gone")
+    found = similar_classes(spark, documents, **settings)
+    gone = written(spark, found.of_documents(found.named()).filter("doc_id != class_id").select("doc_id").distinct(), "gone")
     return by_id(documents, gone, "doc_id", "left_anti")
