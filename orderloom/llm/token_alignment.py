@@ -19,25 +19,24 @@ character follows, and neither do B's, so what a word gives is remembered.
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import compress
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from orderloom.llm.tables import small_batches, written
-from orderloom.llm.word_tokens import read_definition
+from orderloom.llm.word_tokens import different_words, joined_parts, plain_tokenizer, read_definition
 from orderloom.llm.worker_memory import kept
 
 CHUNK_LETTERS = 4_000_000
@@ -71,63 +70,125 @@ class Aligner:
     """Both tokenizers, and the alignment of the words seen so far."""
 
     def __init__(self, definition: str, model: bytes) -> None:
-        self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
+        self.a, self.b = plain_tokenizer(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        letters = _byte_letters()
-        self.bytes_a = {k: bytes(letters.get(c, 0x3F) for c in token) for token, k in self.a.get_vocab(with_added_tokens=False).items()}
+        letters, vocabulary = _byte_letters(), self.a.get_vocab(with_added_tokens=False)
+        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, k in vocabulary.items():
+            self.bytes_a[k] = bytes(letters.get(c, 0x3F) for c in token)
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(piece[1:-1], 16)]) if self.b.is_byte(k) else piece.replace(_SPACE, " ").encode() for k, piece in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
+        self.ids = max(len(self.bytes_a), len(self.bytes_b))
+        self.written = [f"{k}{end}" for end in ",|;" for k in range(self.ids)]
         self.by_word = not any(_SPACE in piece[1:] and piece.strip(_SPACE) for piece in pieces)
         self.known: dict[str, tuple | None] = {}
+        self.long: list[str] = []  # what is too long to remember beyond its chunk
+
+    def learn(self, units: list[str]) -> None:
+        """Align all different units that aren't remembered; those that a tokenizer alters are remembered as None."""
+        for unit in self.long:
+            self.known.pop(unit, None)
+        new = [unit for unit in units if unit and unit not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:  # what is in use now stays
+            self.known = {unit: self.known[unit] for unit in units if unit in self.known}
+        self.long = [unit for unit in new if len(unit) > 64]
+        words = [unit for unit in new if self._is_word(unit)]
+        if words:
+            self._learn(words)
+        for unit in new:
+            if not self._is_word(unit):
+                self._learn([unit])
+
+    def _is_word(self, unit: str) -> bool:
+        """Whether a unit gives the same tokens wherever it stands between single spaces."""
+        return self.by_word and " " not in unit and not unit[:1].isspace() and unit != ""
+
+    def _learn(self, units: list[str]) -> None:
+        """Align units as one text; if that is altered, look for the unit to blame in each half."""
+        text = " ".join(units)
+        ids_a, ids_b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
+        if b"".join(map(self.bytes_a.__getitem__, ids_a)) == b"".join(map(self.bytes_b.__getitem__, ids_b)) == b" " + text.encode():
+            ends = np.cumsum([len(unit.encode()) + 1 for unit in units])
+            self.known.update(zip(units, self._aligned(np.array(ids_a), np.array(ids_b), ends)))
+        elif len(units) == 1:
+            self.known[text] = None
+        else:
+            self._learn(units[: len(units) // 2])
+            self._learn(units[len(units) // 2 :])
 
-    def units(self, text: str) -> list[str]:
-        """The words of a text, or the whole text if white space follows a space in it."""
-        words = text.split(" ")
-        return words if self.by_word and all(words) and not any(map(str.isspace, [word[0] for word in words])) else [text]
-
-    def learn(self, units: set[str]) -> None:
-        """Align all units that aren't remembered, in one call to each library."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [unit for unit in units if unit not in self.known]
-        ids_a = [found.ids for found in self.a.encode_batch_fast([" " + unit for unit in new], add_special_tokens=False)]
-        self.known.update(zip(new, map(self._aligned, new, ids_a, self.b.encode(new, num_threads=1) if new else [])))
-
-    def _aligned(self, unit: str, ids_a: list[int], ids_b: list[int]) -> tuple | None:
-        """Numbers of tokens and groups, the groups as text, listed links, and counted links of large groups.
+    def _aligned(self, ids_a: np.ndarray, ids_b: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """For each unit: numbers of tokens and groups, the groups as text, listed links, and counted links of large groups.
 
-        None if either tokenizer's tokens don't add up to the text.
+        The units follow one another; `ends` has the byte where each ends.
         """
-        parts_a, parts_b = [self.bytes_a[k] for k in ids_a], [self.bytes_b[k] for k in ids_b]
-        if not b"".join(parts_a) == b"".join(parts_b) == b" " + unit.encode():
-            return None
-        ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-        groups, links, large = [], [], Counter()
-        at_a = at_b = 0
-        for end in sorted(set(ends_a).intersection(ends_b)):
-            to_a, to_b = bisect_left(ends_a, end, at_a) + 1, bisect_left(ends_b, end, at_b) + 1
-            own_a, own_b = ids_a[at_a:to_a], ids_b[at_b:to_b]
-            at_a, at_b = to_a, to_b
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            if len(own_a) * len(own_b) <= LISTED:
-                links += [a << _ID_BITS | b for a in own_a for b in own_b]
+        ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+        first = np.append(0, np.searchsorted(ends_a, ends[:-1]) + 1)
+        n_a, n_b = np.diff(first, append=len(ids_a)).tolist(), np.diff(np.searchsorted(ends_b, ends), prepend=-1).tolist()
+        cut_a, cut_b = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a, ends_a[np.searchsorted(ends_a, ends_b)] == ends_b
+        group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
+        size_a, size_b = np.bincount(group_a), np.bincount(group_b)
+        to_a, to_b = np.cumsum(size_a), np.cumsum(size_b)
+
+        signs = np.empty(len(ids_a) + len(ids_b), np.int64)  # each group's ids of A, then those of B
+        signs[np.arange(len(ids_a)) + (to_b - size_b)[group_a]] = ids_a + self.ids * cut_a
+        signs[np.arange(len(ids_b)) + to_a[group_b]] = ids_b + 2 * self.ids * cut_b
+        written = list(map(self.written.__getitem__, signs.tolist()))
+
+        listed = size_a * size_b <= LISTED
+        partners = (size_b * listed)[group_a]
+        before = np.cumsum(partners) - partners
+        partner = np.arange(partners.sum()) + np.repeat((to_b - size_b)[group_a] - before, partners)
+        links = (np.repeat(ids_a, partners) << _ID_BITS | ids_b[partner]).tobytes()
+
+        large: dict[int, Counter] = {}
+        for group in np.flatnonzero(~listed):
+            text = int(np.searchsorted(first, to_a[group] - 1, "right")) - 1
+            many = Counter(ids_b[to_b[group] - size_b[group] : to_b[group]].tolist())
+            for a, n in Counter(ids_a[to_a[group] - size_a[group] : to_a[group]].tolist()).items():
+                large.setdefault(text, Counter()).update({a << _ID_BITS | b: n * m for b, m in many.items()})
+        groups, sizes = np.add.reduceat(cut_a.astype(np.int64), first).tolist(), (8 * np.add.reduceat(partners, first)).tolist()
+        at = link = 0
+        for text, (a, b, n_groups, size) in enumerate(zip(n_a, n_b, groups, sizes)):
+            yield a, b, n_groups, "".join(written[at : at + a + b]).encode(), links[link : link + size], large.get(text)
+            at, link = at + a + b, link + size
+
+    def _units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The words of each text, as `different_words` gives them; a text in which white space follows a space is one word."""
+        bounds, places, words = different_words(texts, lambda own: pc.split_pattern(own, " "))
+        odd = np.array([not self.by_word or not word or word[0].isspace() for word in words], bool)
+        whole = np.logical_or.reduceat(odd[places], bounds[:-1])
+        if not whole.any():
+            return bounds, places, words
+        sizes = np.diff(bounds)
+        one_each = np.where(whole, 1, sizes)
+        out = np.repeat(np.where(whole, len(words) + np.cumsum(whole) - 1, 0), one_each)
+        out[np.repeat(~whole, one_each)] = places[np.repeat(~whole, sizes)]
+        return np.concatenate([[0], np.cumsum(one_each)]), out, words + texts.filter(pa.array(whole)).fill_null("").to_pylist()
+
+    def align(self, texts: pa.Array) -> tuple[list[tuple], list[memoryview], list[Counter]]:
+        """For each text n_a, n_b, n_groups, n_links and the groups' digest, its listed links and its counted links."""
+        bounds, places, units = self._units(texts)
+        used = np.zeros(len(units), bool)
+        used[places] = True
+        self.learn(list(compress(units, used)))
+        known = [self.known.get(unit) for unit in units]
+        altered = np.logical_or.reduceat(np.array([own is None for own in known])[places], bounds[:-1])
+        n_a, n_b, n_groups, groups, links, large = zip(*(own or (0, 0, 0, b"", b"", None) for own in known))
+        sums = [np.add.reduceat(np.array(n)[places], bounds[:-1]).tolist() for n in (n_a, n_b, n_groups)]
+        groups, links = joined_parts(groups, places, bounds), joined_parts(links, places, bounds)
+        counted = [Counter() for _ in groups]
+        for word in np.flatnonzero([own is not None for own in large]):
+            for text in np.searchsorted(bounds, np.flatnonzero(places == word), "right") - 1:
+                counted[text].update(large[word])
+        rows = []
+        for text, own in enumerate(zip(*sums)):
+            if altered[text]:
+                links[text], counted[text] = memoryview(b""), Counter()
+                rows.append(_NOTHING)
             else:
-                many = Counter(own_b)
-                for a, n in Counter(own_a).items():
-                    large.update({a << _ID_BITS | b: n * m for b, m in many.items()})
-        return len(ids_a), len(ids_b), len(groups), ";".join(groups), np.array(links, np.int64).tobytes(), large
-
-    def document(self, units: list[str]) -> tuple[tuple, bytes, Counter]:
-        """n_a, n_b, n_groups, n_links and the groups' digest of a text, with its listed and its counted links."""
-        rows = list(map(self.known.__getitem__, units))
-        if None in rows or units == [""]:
-            return _NOTHING, b"", Counter()
-        n_a, n_b, n_groups, groups, links, large = zip(*rows)
-        links, counted = b"".join(links), sum(filter(None, large), Counter())
-        digest = sha256(";".join(groups).encode()).hexdigest()
-        return (sum(n_a), sum(n_b), sum(n_groups), len(links) // 8 + counted.total(), digest), links, counted
+                rows.append((*own, len(links[text]) // 8 + counted[text].total(), sha256(groups[text][:-1]).hexdigest()))
+        return rows, links, counted
 
 
 def _pack(values: np.ndarray, kind: str) -> bytes:
@@ -146,7 +207,7 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpack(data, "<i8"))
 
 
-def runs_of(links: list[bytes], large: list[Counter]) -> list[dict]:
+def runs_of(links: list[memoryview], large: list[Counter]) -> list[dict]:
     """A run for each part of A's ids from the links of a chunk's documents.
 
     `pairs` are the different pairs of ids in order, `documents` how many hold
@@ -200,9 +261,7 @@ def aligned_chunks(spark: SparkSession, documents: DataFrame, definition_path: s
 
     def rows_of(chunk: int, doc_ids: list, texts: list[str]) -> Iterator[pa.RecordBatch]:
         aligner = kept(("aligner", hash(shared.value)), lambda: Aligner(*shared.value))
-        units = list(map(aligner.units, texts))
-        aligner.learn(set().union(*units))
-        found, links, large = zip(*map(aligner.document, units))
+        found, links, large = aligner.align(pa.array(texts, pa.string()))
         own = [dict(zip(_ALIGNED.names, (chunk, place, doc_id, *row))) for place, (doc_id, row) in enumerate(zip(doc_ids, found))]
         yield pa.RecordBatch.from_pylist(own, _ALIGNED)
         yield pa.RecordBatch.from_pylist([{"chunk": chunk} | run for run in runs_of(links, large)], _ALIGNED)

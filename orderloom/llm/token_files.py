@@ -23,6 +23,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ from orderloom.llm.word_tokens import read_definition, shared_tokenizer
 from orderloom.llm.words import mix
 
 _ROOM = 1.6  # positions for each key that a level of the hash offers
-_SHARD = "shard int, name string, documents long, tokens long"
+_SHARD = pa.schema({"shard": pa.int32(), "name": pa.string(), "documents": pa.int64(), "tokens": pa.int64()})
+_WHOLE = {pa.int64(): pd.Int64Dtype()}
 
 
 class PerfectHash:
@@ -129,24 +131,24 @@ def write_token_files(spark: SparkSession, documents: DataFrame, tokenizer_path:
     small_batches(spark)
     shared = spark.sparkContext.broadcast(read_definition(tokenizer_path))
 
-    def write_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, number = shared_tokenizer(shared.value), TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         name, attempt = f"shard-{number:06d}", uuid.uuid4().hex
         end, keys, sizes = np.array([end_id], coder.dtype).tobytes(), [], []
         with store.open_output_stream(f"{root}/{attempt}.ids") as file:
             for batch in batches:
-                keys.append(batch["doc_id"])
-                for text in batch["text"]:
-                    ids = coder.encode(text)
-                    file.write(ids + end)
+                keys.append(batch["doc_id"].to_pandas(types_mapper=_WHOLE.get))
+                for ids in coder.encode(batch["text"]):
+                    file.write(ids)
+                    file.write(end)
                     sizes.append(len(ids) // coder.dtype.itemsize + 1)
         doc_ids = pd.concat(keys) if keys else pd.Series([], dtype="Int64")
         with store.open_output_stream(f"{root}/{attempt}.index") as file:
             file.write(_index(doc_ids, sizes, coder.dtype))
         for kind in ("ids", "index"):
             store.move(f"{root}/{attempt}.{kind}", f"{root}/{name}.{kind}")
-        yield pd.DataFrame({"shard": [number], "name": [name], "documents": [len(sizes)], "tokens": [sum(sizes)]})
+        yield pa.RecordBatch.from_pydict({"shard": [number], "name": [name], "documents": [len(sizes)], "tokens": [sum(sizes)]}, _SHARD)
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
@@ -154,7 +156,7 @@ def write_token_files(spark: SparkSession, documents: DataFrame, tokenizer_path:
     tie = F.xxhash64("text")
     ordered = rows.repartitionByRange(F.col("doc_id"), tie).sortWithinPartitions("doc_id", tie)
     shards, first = [], 0
-    for row in sorted(ordered.mapInPandas(write_shard, _SHARD).collect()):
+    for row in sorted(ordered.mapInArrow(write_shard, "shard int, name string, documents long, tokens long").collect()):
         if row.documents:
             shards.append({"name": row.name, "first": first, "documents": row.documents, "tokens": row.tokens})
             first += row.tokens

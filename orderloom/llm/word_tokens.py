@@ -7,14 +7,19 @@ tokenizers library gives for the whole text.
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from orderloom.llm.worker_memory import kept
 
-# Words that a worker remembers, about 250 MB of them; later ones are encoded every time.
+# Words that a worker remembers, about 250 MB of them; when there are more, it starts anew.
 REMEMBERED = 1_500_000
 
 # Python takes these for white space, the tokenizers library doesn't.
@@ -31,20 +36,32 @@ def words_between_spaces(text: str | None) -> list[str]:
     return text.split()
 
 
+def different_words(texts: pa.Array, split: Callable[[pa.Array], pa.Array]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The bounds of each text's words, the words as places in a list, and this list of different words; null counts as empty."""
+    words = split(texts.fill_null(""))
+    coded = words.flatten().dictionary_encode()
+    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    return bounds, coded.indices.to_numpy(), coded.dictionary.to_pylist()
+
+
+def joined_parts(parts: list[bytes], words: np.ndarray, bounds: np.ndarray) -> list[memoryview]:
+    """For each text, the parts of its words one after another."""
+    row = pa.array([*parts, b" "], pa.large_binary()).take(pa.array(np.append(words, len(parts))))  # never without data
+    _, ends, data = row.buffers()
+    return [memoryview(data)[start:end] for start, end in pairwise(np.frombuffer(ends, np.int64)[bounds].tolist())]
+
+
 class WordTokenizer:
     """Encodes texts by remembered words; `definition` is the tokenizer's JSON."""
 
     def __init__(self, definition: str) -> None:
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.library = plain_tokenizer(definition)
         alone = self._encode(["ab", "cd", " \n", "ab \n cd"])
         if alone[2] or alone[0] + alone[1] != alone[3]:
             raise ValueError("this tokenizer keeps white space; its words can't be encoded on their own")
         wide = self.library.get_vocab_size() > 1 << 16
         self.dtype = np.dtype("<u4" if wide else "<u2")
         self.known: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [found.ids for found in self.library.encode_batch_fast(words, add_special_tokens=False)]
@@ -53,29 +70,30 @@ class WordTokenizer:
         """Number of tokens of each word."""
         return [len(ids) for ids in self._encode(words)]
 
-    def _ids(self, stems: list[str]) -> dict[str, bytes]:
-        """Ids of parts of words, from memory or from the library in one batch."""
-        found = {stem: self.stems.get(stem) for stem in stems}
-        new = [stem for stem, ids in found.items() if ids is None]
-        fresh = {stem: np.array(ids, self.dtype).tobytes() for stem, ids in zip(new, self._encode(new))}
-        if len(self.stems) < REMEMBERED:
-            self.stems.update((stem, ids) for stem, ids in fresh.items() if len(stem) <= 64)
-        return found | fresh
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text as little-endian integers of `dtype`; null counts as empty."""
-        words, known = words_between_spaces(text), self.known
-        rows = list(map(known.get, words))
-        if None in rows:
-            gaps = [place for place, ids in enumerate(rows) if ids is None]
-            stems = {word: _stem(word) for word in map(words.__getitem__, gaps)}
-            parts = self._ids([part for stem in stems.values() for part in stem])
-            fresh = {word: b"".join(map(parts.__getitem__, stem)) for word, stem in stems.items()}
-            for place in gaps:
-                rows[place] = fresh[words[place]]
-            if len(known) < REMEMBERED:
-                known.update((word, ids) for word, ids in fresh.items() if len(word) <= 64)
-        return b"".join(rows)
+    def encode(self, texts: pa.Array) -> list[memoryview]:
+        """Ids of whole texts as little-endian integers of `dtype`; null counts as empty.
+
+        Each different word is looked up once. Those that aren't remembered go
+        to the library in one call.
+        """
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        bounds, places, words = different_words(texts, pc.ascii_split_whitespace)
+        known = self.known
+        stems = {word: _stem(word) for word in words if word not in known}
+        parts = [part for part in dict.fromkeys(chain.from_iterable(stems.values())) if part not in known]
+        known.update(zip(parts, self._packed(self._encode(parts))))
+        known.update((word, known[stem[0]] + known[stem[1]]) for word, stem in stems.items() if len(stem) > 1)
+        out = joined_parts(list(map(known.__getitem__, words)), places, bounds)
+        for word in chain(parts, stems):
+            if len(word) > 64:
+                known.pop(word, None)
+        return out
+
+    def _packed(self, rows: list[list[int]]) -> Iterator[bytes]:
+        data, size = np.fromiter(chain.from_iterable(rows), self.dtype).tobytes(), self.dtype.itemsize
+        ends = list(accumulate((size * len(ids) for ids in rows), initial=0))
+        return (data[start:end] for start, end in pairwise(ends))
 
 
 def _stem(word: str) -> tuple[str, ...]:
@@ -91,6 +109,15 @@ def shared_tokenizer(definition: str) -> WordTokenizer:
     return kept(("words", hash(definition)), lambda: WordTokenizer(definition))
 
 
+def plain_tokenizer(definition: str) -> Tokenizer:
+    """The library's tokenizer without truncation, padding or threads of its own; a task has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    return library
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()

@@ -166,3 +166,30 @@ def test_licence_titles_bodies_and_wrapped_notices(spark):
     found = licences.with_licences(rows, licences.train_licences(spark, rows)).orderBy("doc_id").collect()
     assert {row.text: [one.family for one in row.licences] for row in found[: len(wanted)]} == wanted
     assert not any(row.licences for row in found[len(wanted) :])
+
+
+def test_ties_of_one_direction_go_to_the_smallest_ids(spark):
+    direction = np.array([3.0, -1.0, 2.0, 0.7])
+    rows = [(k, (direction * (1 + (k * 7) % 40) / 3).tolist()) for k in range(1, 41)] + [(50, direction.tolist())]
+    frame = spark.createDataFrame(rows[::-1], "vec_id long, embedding array<double>").repartition(3)
+    found = vector_search.nearest(frame.filter("vec_id = 50"), frame, shard_vectors=15).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [1, 2, 3, 4, 5]
+
+
+def test_recall_of_the_relaxed_search(spark):
+    frame = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    asked = frame.filter("vec_id % 5 = 0")
+    relaxed, exact = (set(map(tuple, vector_search.nearest(asked, frame, factor=factor).select("query_id", "vec_id").collect())) for factor in (vector_search.FACTOR, 1.0))
+    assert len(relaxed & exact) >= 0.9 * len(exact)
+
+
+def test_vector_search_of_empty_tables(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    some = spark.createDataFrame([(1, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    assert vector_search.nearest(none, some).count() == vector_search.nearest(some, none).count() == vector_search.nearest(some, some).count() == 0
+
+
+def test_quality_of_no_documents(spark):
+    none = texts(spark, []).filter("false")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.with_quality(spark, none, quality.train_quality(none, labels)).count() == 0

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -86,9 +87,7 @@ def test_alignment_equals_brute_force(spark, monkeypatch, libraries, letters, at
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["the", " ", "  ", "\n", "'s", "é", "日", "12", "!?", "\t", "▁", "fi", "́", "<s>"]) | st.text(max_size=5)).map("".join))
 def test_word_by_word_equals_the_whole_text(aligner, libraries, text):
-    units = aligner.units(text)
-    aligner.learn(set(units))
-    found, links, large = aligner.document(units)
+    (found,), _, _ = aligner.align(pa.array([text]))
     groups = groups_of(libraries, text)
     assert found[:3] == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups))
     assert found[3] == sum(len(a) * len(b) for a, b in groups)
@@ -101,15 +100,13 @@ def aligner():
 
 
 def test_large_groups_are_counted_by_id(aligner, monkeypatch):
-    text = "wonderful unbelievable"
-    units = aligner.units(text)
-    aligner.learn(set(units))
-    before = token_alignment.runs_of([aligner.document(units)[1]], [Counter()])
+    texts = pa.array(["wonderful unbelievable", None, "unbelievable  things", "wonderful"])
+    rows, links, large = aligner.align(texts)
+    before = token_alignment.runs_of(links, large)
     monkeypatch.setattr(token_alignment, "LISTED", 0)
     aligner.known.clear()
-    aligner.learn(set(units))
-    found, links, large = aligner.document(units)
-    assert not links and found[3] == large.total() and token_alignment.runs_of([links], [large]) == before
+    again, links, large = aligner.align(texts)
+    assert again == rows and not any(map(len, links)) and token_alignment.runs_of(links, large) == before
 
 
 def test_no_documents(spark):
