@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def fold(c: Column) -> Column:
+    """Text without regard to the case of A-Z and to outer white space, U+00A0 included."""
+    return F.btrim(F.translate(c, ascii_uppercase, ascii_lowercase), F.lit(WS + "\u00a0"))
+
+
 def computed_once(c: Column) -> Column:
     """``c`` unchanged, but opaque to filter push-down.
 

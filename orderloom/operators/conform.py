@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import order_tier, stored_price, stored_total, total_amount
-from orderloom.functions.text import computed_once
+from orderloom.functions.text import computed_once, split_fields
 from orderloom.operators.validate import with_reject_reason
 from orderloom.schema import ARRIVAL_ORDER, CONTRACT_VIOLATION, KEY, TEXT_LIMITS, VALID
 
@@ -35,7 +37,7 @@ def contract_violation() -> Column:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, split: Callable[[Column], Column] = split_fields) -> DataFrame:
     """Run every check of the load on header-skipped lines in one pass.
 
     All input columns pass through. Added: the five parsed fields, the
@@ -45,7 +47,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     broken table limit of an otherwise valid line) and ``outcome``: the
     reject reason, ``contract_violation``, or ``valid``.
     """
-    df = with_reject_reason(lines)
+    df = with_reject_reason(lines, split)
     ok = F.col("reject_reason").isNull()
     df = df.withColumn("total_amount", F.when(ok, total_amount(F.col("quantity"), F.col("unit_price"))))
     df = df.withColumns(

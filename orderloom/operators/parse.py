@@ -7,6 +7,8 @@ number. One bad number voids the whole line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,13 +52,14 @@ def parse_unit_price(trimmed: DataFrame) -> DataFrame:
     return trimmed.select("object_key", "line_no", "f5", price.alias("unit_price"), price.isNotNull().alias("parsed"))
 
 
-def with_parsed_fields(lines: DataFrame) -> DataFrame:
+def with_parsed_fields(lines: DataFrame, split: Callable[[Column], Column] = split_fields) -> DataFrame:
     """Add the typed fields and ``parse_error`` to a frame of lines.
 
-    Every other input column passes through. When ``parse_error`` is set, the
+    ``split`` makes the array of fields from the line text. Every other input
+    column passes through. When ``parse_error`` is set, the
     five order fields are null.
     """
-    df = lines.withColumns({"_blank": is_blank(F.col("line")), "_fields": split_fields(F.col("line"))})
+    df = lines.withColumns({"_blank": is_blank(F.col("line")), "_fields": split(F.col("line"))})
     five = F.size(F.col("_fields")) == F.lit(5)
     # Trimming the fields in one higher-order function keeps the generated
     # code of the whole check chain small, and the projection holding it

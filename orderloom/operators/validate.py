@@ -6,10 +6,12 @@ rules test the trimmed fields, so a field of spaces or tabs is empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import computed_once
+from orderloom.functions.text import computed_once, split_fields
 from orderloom.operators.parse import with_parsed_fields
 
 
@@ -57,9 +59,9 @@ def validate_orders(parsed_ok: DataFrame) -> DataFrame:
     return parsed_ok.where(rule_failure().isNull())
 
 
-def with_reject_reason(lines: DataFrame) -> DataFrame:
+def with_reject_reason(lines: DataFrame, split: Callable[[Column], Column] = split_fields) -> DataFrame:
     """Parse the lines and name the first failed check, or null for valid lines."""
-    parsed = with_parsed_fields(lines)
+    parsed = with_parsed_fields(lines, split)
     reason = F.coalesce(F.col("parse_error"), rule_failure())
     return parsed.withColumn("reject_reason", computed_once(reason))
 

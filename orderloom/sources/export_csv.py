@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.sources.csv_records import csv_records, parsed_records
+
 # Export header names and the column names used here, in export order.
 EXPORT_COLUMNS = [
     ("Row ID", "row_id"),
@@ -44,24 +46,26 @@ def read_export(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", mu
     """The export as rows with snake-case columns and a ``file_order`` position.
 
     Empty fields read as null; text is not trimmed. ``multiline`` must be on
-    when quoted fields hold line breaks; it makes each file a single split.
+    when quoted fields hold line breaks. Large files are shared by several
+    tasks either way.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", str(multiline).lower())
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("inferSchema", "false")
-        .csv(path)
-    )
-    order = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+    options = {
+        "quote": '"',
+        "escape": '"',
+        "multiLine": str(multiline).lower(),
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+    raw = spark.read.options(header="true", encoding=encoding, inferSchema="false", **options).csv(path)
+    if multiline:
+        raw = parsed_records(csv_records(spark, path, encoding), raw.columns, options)
+    else:
+        order = F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+        raw = raw.select("*", order.alias("file_order"))
     present = set(raw.columns)
     cols = []
     for header, name in EXPORT_COLUMNS:
@@ -69,4 +73,4 @@ def read_export(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", mu
             continue
         c = F.col(f"`{header}`")
         cols.append((c.try_cast(TYPED[name]) if name in TYPED else c).alias(name))
-    return raw.select(*cols, order.alias("file_order"))
+    return raw.select(*cols, "file_order")
