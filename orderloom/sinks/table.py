@@ -132,3 +132,12 @@ class VersionedTable:
     def has_tag(self, tag: str) -> bool:
         """Whether a version carrying ``tag`` was published."""
         return bool(self._fs.exists(self._Path(f"{self.location}/{TAGS}/{tag}")))
+
+    def base_of(self, tag: str) -> int:
+        """The version that was the newest when work under ``tag`` began; a repeated attempt gets the same answer."""
+        note = self._Path(f"{self.location}/{TAGS}/{tag}.base")
+        if not self._fs.exists(note):
+            out = self._fs.create(note, True)
+            out.write(bytearray(str(self.current_version()).encode()))
+            out.close()
+        return int(self.spark.read.text(note.toString()).first().value)

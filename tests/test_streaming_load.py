@@ -27,6 +27,15 @@ def _rows(df):
     return sorted(tuple(r)[:-1] for r in df.collect())
 
 
+def lose_last_commit(checkpoint):
+    """Make the last batch look written but not committed, as after a crash; returns its number."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    return last
+
+
 def test_stream_matches_batch_and_survives_a_replayed_batch(spark, scratch):
     watch = os.path.join(scratch, "watch")
     os.makedirs(watch)
@@ -45,8 +54,7 @@ def test_stream_matches_batch_and_survives_a_replayed_batch(spark, scratch):
             write_object(watch, key, lines, t)
         stream.start().awaitTermination()
         if i == 0:
-            commits = os.path.join(scratch, "checkpoint", "commits")
-            os.remove(os.path.join(commits, sorted(os.listdir(commits), key=lambda n: (len(n), n))[-1]))
+            lose_last_commit(os.path.join(scratch, "checkpoint"))
     streamed = stream.table.read()
     batch = load.load_orders(spark, watch, os.path.join(scratch, "batch"), "2024-06-01 00:00:00").table
     assert _rows(streamed) == _rows(batch)
@@ -63,6 +71,34 @@ def test_stream_matches_batch_and_survives_a_replayed_batch(spark, scratch):
     assert counts == {"LOW": 2, "MEDIUM": 1, "HIGH": 2}
 
 
+def test_category_totals_agree_with_the_table_after_every_batch(spark, scratch):
+    watch, orders, checkpoint = (os.path.join(scratch, name) for name in ("watch", "orders", "checkpoint"))
+    os.makedirs(watch)
+    before = [("A", "C", "S", 7, Decimal(1), Decimal(7), "LOW", dt.datetime(2024, 1, 1)), ("Z", "Old", "S", 1, Decimal(1), Decimal(1), "LOW", dt.datetime(2024, 1, 1))]
+    VersionedTable(spark, orders).publish(spark.createDataFrame(before, TARGET_SCHEMA))
+    waves = [*WAVES, {"e.csv": [], "f.csv": [HEADER_LINE, "Z,New,S,5,5"]}]
+    stream = StreamingLoad(spark, watch, orders, os.path.join(scratch, "outputs"), checkpoint, max_files_per_trigger=1, with_category_totals=True)
+
+    def agree():
+        table = {}
+        for r in stream.table.read().collect():
+            rows, quantity, total = table.get(r.category, (0, 0, 0))
+            table[r.category] = (rows + 1, quantity + r.quantity, total + r.total_amount)
+        assert {r.category: tuple(r)[1:] for r in stream.category_totals().collect()} == table
+        return table
+
+    agree()
+    for i, wave in enumerate(waves):
+        for k, (key, lines) in enumerate(wave.items()):
+            write_object(watch, key, lines, 1_700_000_000 + 100 * i + 10 * k)
+        stream.start().awaitTermination()
+        agree()
+        # The last batch looks written but neither committed nor tagged, as after a crash; it runs again in full.
+        os.remove(os.path.join(orders, "_tags", f"stream-{stream.query_id}-{lose_last_commit(checkpoint)}"))
+    stream.start().awaitTermination()
+    assert set(agree()) == {"C", "D", "New"}
+
+
 def test_small_upserts_write_only_their_rows(spark, scratch):
     table = VersionedTable(spark, os.path.join(scratch, "orders"), fold_after=3)
     stamp = dt.datetime(2024, 6, 1)
