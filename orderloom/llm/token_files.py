@@ -128,7 +128,7 @@ def write_token_files(spark: SparkSession, documents: DataFrame, tokenizer_path:
     as empty. A shard is written under a name of its task's attempt and renamed
     when whole, so a repeated task leaves no half-written shard.
     """
-    small_batches(spark)
+    small_batches(spark, 2000)
     shared = spark.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

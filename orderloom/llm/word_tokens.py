@@ -59,6 +59,9 @@ class WordTokenizer:
         alone = self._encode(["ab", "cd", " \n", "ab \n cd"])
         if alone[2] or alone[0] + alone[1] != alone[3]:
             raise ValueError("this tokenizer keeps white space; its words can't be encoded on their own")
+        letters = self._encode(["AB", "ab", "ab.", ".", "ab,", ","])
+        self.caseless = letters[0] == letters[1]
+        self.stops_apart = letters[2] == letters[1] + letters[3] and letters[4] == letters[1] + letters[5]
         wide = self.library.get_vocab_size() > 1 << 16
         self.dtype = np.dtype("<u4" if wide else "<u2")
         self.known: dict[str, bytes] = {}
@@ -78,17 +81,20 @@ class WordTokenizer:
         """
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        bounds, places, words = different_words(texts, pc.ascii_split_whitespace)
-        known = self.known
-        stems = {word: _stem(word) for word in words if word not in known}
-        parts = [part for part in dict.fromkeys(chain.from_iterable(stems.values())) if part not in known]
-        known.update(zip(parts, self._packed(self._encode(parts))))
-        known.update((word, known[stem[0]] + known[stem[1]]) for word, stem in stems.items() if len(stem) > 1)
-        out = joined_parts(list(map(known.__getitem__, words)), places, bounds)
-        for word in chain(parts, stems):
-            if len(word) > 64:
-                known.pop(word, None)
-        return out
+        bounds, places, words = different_words(texts, self._split)
+        rows = list(map(self.known.get, words))
+        gaps = [place for place, ids in enumerate(rows) if ids is None]
+        new = [words[place] for place in gaps]
+        for place, word, ids in zip(gaps, new, self._packed(self._encode(new))):
+            rows[place] = ids
+            if len(word) <= 64:
+                self.known[word] = ids
+        return joined_parts(rows, places, bounds)
+
+    def _split(self, texts: pa.Array) -> pa.Array:
+        """Words without the one stop or comma at their end, which are tokens of their own, and without case if that doesn't count."""
+        texts = pc.replace_substring_regex(texts, "([a-z])([.,])([ \n])", "\\1 \\2\\3") if self.stops_apart else texts
+        return pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.caseless else texts)
 
     def _packed(self, rows: list[list[int]]) -> Iterator[bytes]:
         data, size = np.fromiter(chain.from_iterable(rows), self.dtype).tobytes(), self.dtype.itemsize
@@ -96,14 +102,6 @@ class WordTokenizer:
         return (data[start:end] for start, end in pairwise(ends))
 
 
-def _stem(word: str) -> tuple[str, ...]:
-    """A word apart from the stops and commas at its end, where these are tokens of their own."""
-    stem = word.rstrip(".,")
-    if len(stem) == len(word) or not stem or not stem[-1].isalnum():
-        return (word,)
-    return stem, word[len(stem) :]
-
-
 def shared_tokenizer(definition: str) -> WordTokenizer:
     """The worker's tokenizer, with the words that it remembers from earlier tasks."""
     return kept(("words", hash(definition)), lambda: WordTokenizer(definition))
