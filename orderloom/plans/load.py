@@ -2,20 +2,21 @@
 
 Steps, in order:
 
-1. read every object below the inbox as text lines with their positions;
-2. drop each object's first physical line (the header slot);
+1. read every object below the inbox as text lines with their places;
+2. set each object's first physical line (the header slot) aside;
 3. classify each remaining line: parse error, failed row rule, broken table
    limit, or valid (one pass of JVM expressions, no Python per row);
 4. write the dropped lines to the quarantine with their reason;
 5. keep the last valid line of each (order_id, sub_category) in arrival order
-   (object time, object key, line number);
+   (object time, object key, place in the object);
 6. convert amounts to the stored decimals and stamp the load time;
 7. merge into the newest published table version and publish the result as
    the next version.
 
 The classified lines feed both the quarantine and the merge, so they are
 persisted once; a lost executor's share is recomputed from the inbox, which
-gives the same lines and the same positions.
+gives the same lines and the same places. Only dropped lines of large objects
+are joined to anything, to learn their line numbers.
 """
 
 from __future__ import annotations
@@ -27,16 +28,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators import conform, lines, merge
-from orderloom.schema import ARRIVAL_ORDER, VALID
+from orderloom.operators import conform, merge
+from orderloom.schema import ARRIVAL_ORDER, FIRST_LINE, VALID
 from orderloom.sinks.quarantine import write_quarantine
 from orderloom.sinks.table import VersionedTable
-from orderloom.sources.text_lines import scan_text_lines
+from orderloom.sources.text_lines import WHOLE_FILE_LIMIT, number_placed, placed_lines
 
 # Columns of a classified line that the quarantine and the merge need.
 STAGED_COLUMNS = [
     "object_key",
+    "place",
     "line_no",
+    "split",
     "modified_at",
     "line",
     "outcome",
@@ -60,13 +63,17 @@ class LoadResult:
     table: DataFrame
 
 
-def classify_inbox_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """Header-skipped lines of every inbox object with their outcome and conformed values."""
-    scanned = scan_text_lines(spark, inbox)
-    classified = conform.classify_lines(lines.skip_header_line(scanned))
+def classify_inbox_lines(spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+    """Placed lines of every inbox object with their outcome and conformed values.
+
+    An object's first line has the outcome ``first_line``, whatever it holds.
+    """
+    classified = conform.classify_lines(placed_lines(spark, inbox, whole_file_limit=whole_file_limit))
+    outcome = F.when(F.col("place") == F.lit(0), F.lit(FIRST_LINE)).otherwise(F.col("outcome"))
+    classified = classified.withColumn("outcome", outcome)
     # Only dropped lines need their text (for the quarantine); valid lines are
     # kept as typed fields, which keeps the persisted frame small.
-    kept_text = F.when(F.col("outcome") != F.lit(VALID), F.col("line")).alias("line")
+    kept_text = F.when(~F.col("outcome").isin(VALID, FIRST_LINE), F.col("line")).alias("line")
     return classified.select(*[kept_text if c == "line" else c for c in STAGED_COLUMNS])
 
 
@@ -77,6 +84,16 @@ def dropped_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def dropped_placed_lines(classified: DataFrame) -> DataFrame:
+    """Quarantine rows of placed lines, with their line numbers."""
+    return dropped_lines(number_placed(classified.where(~F.col("outcome").isin(VALID, FIRST_LINE)), classified))
+
+
+def by_place(order: list[str]) -> list[str]:
+    """An arrival order that goes by the lines' places instead of their numbers."""
+    return ["place" if name == "line_no" else name for name in order]
+
+
 def incoming_rows(classified: DataFrame, run_ts, order: list[str] = ARRIVAL_ORDER) -> DataFrame:
     """One table row per key: its last valid line, with stored decimals and the load stamp."""
     valid = classified.where(F.col("outcome") == F.lit(VALID))
@@ -106,6 +123,7 @@ def load_orders(
     create_if_absent: bool = True,
     order: list[str] = ARRIVAL_ORDER,
     base: DataFrame | None = None,
+    whole_file_limit: int = WHOLE_FILE_LIMIT,
 ) -> LoadResult:
     """Load every object below ``inbox`` into the order table at ``table_location``.
 
@@ -114,15 +132,16 @@ def load_orders(
     the same load). Running the same load again changes only processed_at.
     ``base`` replaces the newest version as the table the load merges into,
     for a first load on top of an existing order table stored elsewhere.
+    Objects over ``whole_file_limit`` bytes are shared by several tasks.
     """
     table = VersionedTable(spark, table_location)
     if create_if_absent and base is None:
         table.create_if_absent()
-    classified = classify_inbox_lines(spark, inbox).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_inbox_lines(spark, inbox, whole_file_limit).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_location:
-            write_quarantine(dropped_lines(classified), quarantine_location)
-        version = merge_into(table, incoming_rows(classified, run_ts, order), base=base)
+            write_quarantine(dropped_placed_lines(classified), quarantine_location)
+        version = merge_into(table, incoming_rows(classified, run_ts, by_place(order)), base=base)
     finally:
         classified.unpersist()
     return LoadResult(version, table.read(version))
@@ -167,8 +186,8 @@ def load_orders_jdbc(
     classified = classify_inbox_lines(spark, inbox).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_location:
-            write_quarantine(dropped_lines(classified), quarantine_location)
-        rows = merge.checked_rows(incoming_rows(classified, run_ts))
+            write_quarantine(dropped_placed_lines(classified), quarantine_location)
+        rows = merge.checked_rows(incoming_rows(classified, run_ts, by_place(ARRIVAL_ORDER)))
         return upsert_jdbc(spark, rows, target, batch_size=batch_size, max_retries=max_retries)
     finally:
         classified.unpersist()

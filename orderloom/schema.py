@@ -44,6 +44,7 @@ RULE_ERRORS = [
 ]
 CONTRACT_VIOLATION = "contract_violation"
 VALID = "valid"
+FIRST_LINE = "first_line"  # the header slot, which no check looks at
 
 TARGET_SCHEMA = T.StructType(
     [

@@ -102,6 +102,38 @@ def test_header_rules_and_last_line_wins(spark, scratch):
     assert reasons == {("3.csv", 2): "non_numeric", ("3.csv", 3): "non_positive_quantity"}
 
 
+@pytest.mark.parametrize("split_bytes", ["300"])
+def test_large_objects_load_like_small_ones(spark, scratch, split_bytes):
+    inbox = os.path.join(scratch, "inbox")
+    body = [f"O-{i % 40},C{i},S,1,{i}.5" if i % 9 else ["", "broken", "O,C,S,x,1", ""][i // 9 % 4] for i in range(900)]
+    write_object(inbox, "1.csv", ["FIRST,C,S,1,1", *body], 1_700_000_000)
+    write_object(inbox, "2.csv", ["\ufeffO-1,C,S,1,1", *body[:300], "O-2,late,S,7,7", *[""] * 200], 1_700_000_000, end="\r\n")
+    write_object(inbox, "3.csv", [""] * 300, 1_700_000_000)
+    with open(os.path.join(inbox, "4.csv"), "w", newline="") as fh:
+        fh.write("O-3,C,S,1,1\nO-3,new,S,1,1\n" + "O-4,C,S,0,1\n" * 30 + "cut off\r")
+    found = []
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        for limit in (1 << 20, 1):
+            quarantine = os.path.join(scratch, f"quarantine-{limit}")
+            table = load.load_orders(spark, inbox, os.path.join(scratch, f"orders-{limit}"), RUN_1, quarantine, whole_file_limit=limit).table
+            found.append((table_rows(table), sorted(map(tuple, spark.read.parquet(quarantine).collect()))))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1]
+    rows, dropped = found[1]
+    assert rows[("O-2", "S")].category == "late" and rows[("O-3", "S")].category == "new" and ("FIRST", "S") not in rows
+    assert ("4.csv", 33, "cut off\r", "wrong_field_count") in dropped
+
+
+def test_load_joins_no_lines_to_splits(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    write_object(inbox, "1.csv", [HEADER_LINE, "A,C,S,1,5"], 1_700_000_000)
+    classified = load.classify_inbox_lines(spark, inbox, whole_file_limit=1)
+    plan = load.incoming_rows(classified, RUN_1, load.by_place(load.ARRIVAL_ORDER))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
 def test_reload_changes_only_stamps_and_keeps_untouched_rows(spark, scratch):
     inbox = os.path.join(scratch, "inbox")
     write_object(inbox, "1.csv", [HEADER_LINE, "A,C,S,1,5", "A,New,T,1,5"], 1_700_000_000)
