@@ -168,6 +168,33 @@ def test_licence_titles_bodies_and_wrapped_notices(spark):
     assert not any(row.licences for row in found[len(wanted) :])
 
 
+def test_short_licence_notices(spark):
+    wanted = {
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
+        "License: MIT": ["mit"],
+        "licensed under GPL v3": ["gpl-3.0"],
+        "Available under the Apache License, Version 2.0 or MIT license": ["apache-2.0", "mit"],
+        "SPDX-License-Identifier: AGPL-3.0-or-later": ["agpl-3.0"],
+        "licensed under the GNU Affero General Public License, version 3": ["agpl-3.0"],
+        "ISC License": ["isc"],
+        "This program is made available under the terms of the Eclipse Public License 2.0": ["epl-2.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["bsl-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "Released under the MIT Licence": ["mit"],
+        "Not licensed under the MIT License": [],
+        "It is no longer licensed under GPL v2 but under the Apache License 2.0.": ["apache-2.0"],
+        "License: see below": [],
+        "": [],
+    }
+    rows = texts(spark, [*wanted, None, "word " * 200_000 + "MIT License"] + [f"some harmless line about {word}" for word in ("trees", "rivers", "music", "bread", "roads", "tea")])
+    rows = rows.withColumn("licences", F.lit("own"))
+    model = licences.train_licences(spark, rows)
+    found = licences.with_licences(rows, model).orderBy("doc_id").collect()
+    assert {row.text: [one.family for one in row.licences] for row in found[: len(wanted)]} == wanted
+    assert [[one.family for one in row.licences] for row in found[len(wanted) :]] == [[], ["mit"]] + [[]] * 6
+    assert licences.with_licences(rows.limit(0), model).count() == 0
+
+
 def test_ties_of_one_direction_go_to_the_smallest_ids(spark):
     direction = np.array([3.0, -1.0, 2.0, 0.7])
     rows = [(k, (direction * (1 + (k * 7) % 40) / 3).tolist()) for k in range(1, 41)] + [(50, direction.tolist())]
