@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import order_tier, stored_price, stored_total, total_amount
 from orderloom.functions.text import computed_once, split_fields
 from orderloom.operators.validate import with_reject_reason
-from orderloom.schema import ARRIVAL_ORDER, CONTRACT_VIOLATION, KEY, TEXT_LIMITS, VALID
+from orderloom.schema import ARRIVAL_ORDER, CONTRACT_VIOLATION, KEY, LOW_LIMIT, MEDIUM_LIMIT, TEXT_LIMITS, VALID
 
 INF = float("inf")
 
@@ -37,7 +37,9 @@ def contract_violation() -> Column:
     )
 
 
-def classify_lines(lines: DataFrame, split: Callable[[Column], Column] = split_fields) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, split: Callable[[Column], Column] = split_fields, tier_limits: tuple[float, float] = (LOW_LIMIT, MEDIUM_LIMIT)
+) -> DataFrame:
     """Run every check of the load on header-skipped lines in one pass.
 
     All input columns pass through. Added: the five parsed fields, the
@@ -52,7 +54,7 @@ def classify_lines(lines: DataFrame, split: Callable[[Column], Column] = split_f
     df = df.withColumn("total_amount", F.when(ok, total_amount(F.col("quantity"), F.col("unit_price"))))
     df = df.withColumns(
         {
-            "order_tier": F.when(ok, order_tier(F.col("total_amount"))),
+            "order_tier": F.when(ok, order_tier(F.col("total_amount"), *tier_limits)),
             "stored_price": F.when(ok, stored_price(F.col("unit_price"))),
             "stored_total": F.when(ok, stored_total(F.col("total_amount"))),
         }

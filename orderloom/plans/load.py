@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import conform, merge
-from orderloom.schema import ARRIVAL_ORDER, FIRST_LINE, VALID
+from orderloom.schema import ARRIVAL_ORDER, FIRST_LINE, LOW_LIMIT, MEDIUM_LIMIT, VALID
 from orderloom.sinks.quarantine import write_quarantine
 from orderloom.sinks.table import VersionedTable
 from orderloom.sources.text_lines import WHOLE_FILE_LIMIT, number_placed, placed_lines
@@ -63,12 +63,14 @@ class LoadResult:
     table: DataFrame
 
 
-def classify_inbox_lines(spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+def classify_inbox_lines(
+    spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT, tier_limits: tuple[float, float] = (LOW_LIMIT, MEDIUM_LIMIT)
+) -> DataFrame:
     """Placed lines of every inbox object with their outcome and conformed values.
 
     An object's first line has the outcome ``first_line``, whatever it holds.
     """
-    classified = conform.classify_lines(placed_lines(spark, inbox, whole_file_limit=whole_file_limit))
+    classified = conform.classify_lines(placed_lines(spark, inbox, whole_file_limit=whole_file_limit), tier_limits=tier_limits)
     outcome = F.when(F.col("place") == F.lit(0), F.lit(FIRST_LINE)).otherwise(F.col("outcome"))
     classified = classified.withColumn("outcome", outcome)
     # Only dropped lines need their text (for the quarantine); valid lines are
@@ -124,6 +126,7 @@ def load_orders(
     order: list[str] = ARRIVAL_ORDER,
     base: DataFrame | None = None,
     whole_file_limit: int = WHOLE_FILE_LIMIT,
+    tier_limits: tuple[float, float] = (LOW_LIMIT, MEDIUM_LIMIT),
 ) -> LoadResult:
     """Load every object below ``inbox`` into the order table at ``table_location``.
 
@@ -133,11 +136,13 @@ def load_orders(
     ``base`` replaces the newest version as the table the load merges into,
     for a first load on top of an existing order table stored elsewhere.
     Objects over ``whole_file_limit`` bytes are shared by several tasks.
+    ``tier_limits`` are the totals from which a line is MEDIUM and HIGH; after
+    changing them, ``upkeep.retier`` brings the rows of earlier loads in line.
     """
     table = VersionedTable(spark, table_location)
     if create_if_absent and base is None:
         table.create_if_absent()
-    classified = classify_inbox_lines(spark, inbox, whole_file_limit).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_inbox_lines(spark, inbox, whole_file_limit, tier_limits).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_location:
             write_quarantine(dropped_placed_lines(classified), quarantine_location)

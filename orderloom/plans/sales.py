@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import stored_price
@@ -50,6 +50,29 @@ def monthly_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_mart(export_rows(spark, tables_dir))
 
 
+def retention(export: DataFrame) -> DataFrame:
+    """How many customers of each month's cohort order in each later month, and for how much.
+
+    A customer belongs to the month of their first order. Rows without a
+    customer or a readable date are left out. Each customer's rows are summed by
+    month first, so a customer with very many orders is no large group.
+    """
+    rows = export.select("customer_id", F.trunc(export_date(F.col("order_date")), "month").alias("month"), stored_price(F.col("sales")).alias("sales"))
+    months = rows.where("customer_id is not null and month is not null").groupBy("customer_id", "month").agg(F.sum("sales").alias("sales"))
+    placed = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = placed.groupBy("cohort_month", later.alias("months_later")).agg(F.count("*").alias("customers"), F.sum("sales").cast("decimal(22,4)").alias("sales"))
+    # All of a cohort order in its own month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    sized = counts.withColumn("cohort_size", size)
+    return sized.select("cohort_month", "months_later", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("share"), "sales")
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retention of all customers of the export."""
+    return retention(export_rows(spark, tables_dir))
+
+
 def revenue_by_customer(table: DataFrame, export: DataFrame) -> DataFrame:
     """What each customer's orders are worth; orders that the export can't place come under null.
 
