@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -140,6 +141,26 @@ def test_models_on_odd_rows(spark):
     assert quality.train_quality(known, labels.limit(0)) is None
 
 
+def test_url_weights_from_a_table(spark):
+    rng = random.Random(3)
+    table = [(f"{a}{b}", rng.choice([0.5, 1.0, 1.5, 3.0])) for a in ("ab", "b", "Cab") for b in ("a", "bc", "9", "c-a")]
+    odd = [(None, 1.0), ("", 5.0), ("ab", None), ("aba", 0.25), ("zero", 0.0), ("nan", float("nan"))]
+    vocabulary = url_filter.read_vocabulary(spark.createDataFrame(table + odd, "term string, weight double"))
+    assert vocabulary == {term.lower(): weight for term, weight in table}
+    with pytest.raises(ValueError):
+        url_filter.read_vocabulary(spark.createDataFrame(table, "term string, weight double"), most_bytes=10)
+    urls = ["http://" + "".join(rng.choice(["aba", "bbc", "b9", "CABa", "bc-a", "-", "/", ".", "a"]) for _ in range(9)) for _ in range(400)] + ["", "-b9" * 100_000]
+    wanted = {}
+    for url in urls:
+        found = [weight for term, weight in vocabulary.items() if re.search(f"(?<![a-z0-9]){re.escape(term)}(?![a-z0-9])", url.lower())]
+        wanted[url] = (sum(found), "block" if sum(found) >= 2 else "allow")
+    assert {verdict for _, verdict in wanted.values()} == {"allow", "block"}
+    pages = spark.createDataFrame([(url, "own") for url in urls], "url string, judged string")
+    rows = url_filter.with_url_verdict(pages, rules=(), vocabulary=vocabulary).collect()
+    assert {row.url: (row.judged.weight, row.judged.verdict) for row in rows} == wanted
+    assert url_filter.with_url_verdict(pages.limit(0)).count() == 0
+
+
 def test_licence_families(spark):
     lines = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.", "She has a driving licence.", "The licence was lost in the night."]
     rows = texts(spark, [*lines, "first\n" + lines[1] + "\n\n" + lines[0], None, ""] + [f"some harmless line about {word}" for word in ("trees", "rivers", "music", "bread", "roads", "tea")])
