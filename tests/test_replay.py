@@ -29,3 +29,21 @@ def test_one_version_per_run_and_same_end_state(spark, scratch):
     finally:
         changes.unpersist()
     assert final == spark_rows(replay.replay_loads_single_pass(spark, folder))
+
+
+def test_all_runs_are_written_by_one_job(spark, scratch):
+    folder = tables_dir("odd")
+    table = VersionedTable(spark, scratch + "/orders", fold_after=3)
+    table.publish(feed.stored_orders(spark, folder))
+    changes = replay.run_changes(replay._by_run(spark, folder)).cache()
+    runs = [r.load_id for r in changes.select("load_id").distinct().orderBy("load_id").collect()]
+    writes, write = [], table._write
+    table._write = lambda *args: writes.append(args) or write(*args)
+    published = replay.publish_run_by_run(table, changes)
+    assert len(published) == len(runs) > 3
+    assert len(writes) == 1  # the table is only written whole again, once
+    for load_id, version in list(zip(runs, published))[:2]:
+        so_far = replay.replay_final(feed.stored_orders(spark, folder), changes.where(F.col("load_id") <= load_id))
+        assert spark_rows(table.read(version)) == spark_rows(so_far)
+    assert spark_rows(table.read()) == spark_rows(table.read(published[-1]))
+    changes.unpersist()
