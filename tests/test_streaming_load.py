@@ -120,3 +120,16 @@ def test_small_upserts_write_only_their_rows(spark, scratch):
     assert spark.read.parquet(table.path_of(folded)).count() == 3 and at() == {"A": 4, "B": 2, "C": 3}
     with pytest.raises(FileNotFoundError):
         table.read(third + 1)
+
+
+def test_many_objects_are_not_looked_up_by_a_task_each(spark, scratch):
+    watch, limit = os.path.join(scratch, "watch"), 4 * spark.sparkContext.defaultParallelism
+    for n in range(limit + 40):
+        write_object(watch, f"{n:03d}.csv", [HEADER_LINE, f"{n},C,S,1,5"], 1_700_000_000 + n)
+    stream = StreamingLoad(spark, watch, *[os.path.join(scratch, name) for name in ("orders", "outputs", "checkpoint")])
+    query = stream.start()
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) <= limit
+    assert stream.table.read().count() == limit + 40
