@@ -14,6 +14,7 @@ import pytest
 from orderloom.plans import load
 from orderloom.schema import HEADER_LINE, TARGET_SCHEMA
 from orderloom.sinks.table import VersionedTable
+from orderloom.streaming import load_stream
 from orderloom.streaming.load_stream import StreamingLoad
 from tests.test_load_scenarios import write_object
 
@@ -133,3 +134,19 @@ def test_many_objects_are_not_looked_up_by_a_task_each(spark, scratch):
     stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) <= limit
     assert stream.table.read().count() == limit + 40
+
+
+def test_winners_are_kept_for_totals_and_table(spark, scratch, monkeypatch):
+    watch, kept, changes = os.path.join(scratch, "watch"), [], load_stream.category_changes
+    write_object(watch, "a.csv", [HEADER_LINE, "A,C,S,1,5"], 1_700_000_000)
+
+    def noted(table, incoming):
+        kept.append(incoming.storageLevel.useMemory)
+        return changes(table, incoming)
+
+    monkeypatch.setattr(load_stream, "category_changes", noted)
+    folders = [os.path.join(scratch, name) for name in ("orders", "outputs", "checkpoint")]
+    stream = StreamingLoad(spark, watch, *folders, with_category_totals=True)
+    stream.start().awaitTermination()
+    assert kept == [True]
+    assert [tuple(row) for row in stream.category_totals().collect()] == [("C", 1, 1, Decimal("5.00"))]
