@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import conform, enrich, lines, merge, parse, validate
 from orderloom.schema import KEY, VALID
-from orderloom.session import scratch_path
+from orderloom.session import allow_small_shuffle_tasks, scratch_path
 from orderloom.sinks.quarantine import write_quarantine
 from orderloom.sources.tables import read_table
 
@@ -21,9 +21,23 @@ from orderloom.sources.tables import read_table
 POSITION = ["object_key", "line_no"]
 
 
+# Lines that one task checks. Stored lines are compressed so well that a task of the scan may hold millions.
+LINES_PER_TASK = 250_000
+
+# Up to so many parts Spark's shuffle writes lines straight to files, without holding them in memory first.
+MOST_PARTS = 200
+
+
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed line."""
-    return read_table(spark, tables_dir, "feed_lines")
+    """Every landed line, dealt to tasks by position, copies to the same one.
+
+    The number of tasks grows with the table up to ``MOST_PARTS``, so a task sorts
+    a small share of the lines, and leaving out copies needs no other shuffle.
+    """
+    allow_small_shuffle_tasks(spark)
+    lines = read_table(spark, tables_dir, "feed_lines")
+    tasks = min(1 + lines.count() // LINES_PER_TASK, MOST_PARTS)
+    return lines.repartition(tasks, *POSITION) if tasks > 1 else lines
 
 
 def object_times(spark: SparkSession, tables_dir: str) -> DataFrame:
