@@ -6,6 +6,7 @@ Every object and line here is made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 from decimal import Decimal
 
@@ -136,6 +137,36 @@ def test_many_objects_are_not_looked_up_by_a_task_each(spark, scratch):
     assert stream.table.read().count() == limit + 40
 
 
+def test_line_checks_are_planned_once_for_all_batches(spark, scratch, monkeypatch):
+    watch, planned, classify = os.path.join(scratch, "watch"), [], load_stream.conform.classify_lines
+    for n in range(3):
+        write_object(watch, f"{n}.csv", [HEADER_LINE, f"{n},C,S,1,5"], 1_700_000_000 + n)
+
+    def noted(lines, *args, **kwargs):
+        planned.append(lines)
+        return classify(lines, *args, **kwargs)
+
+    monkeypatch.setattr(load_stream.conform, "classify_lines", noted)
+    folders = [os.path.join(scratch, name) for name in ("orders", "outputs", "checkpoint")]
+    stream = StreamingLoad(spark, watch, *folders, max_files_per_trigger=1)
+    stream.start().awaitTermination()
+    assert len(planned) == 1 and stream.table.read().count() == 3
+
+
+def test_large_and_compressed_objects_are_loaded_with_small_ones(spark, scratch, monkeypatch):
+    watch = os.path.join(scratch, "watch")
+    monkeypatch.setattr(load_stream.text_lines, "WHOLE_FILE_LIMIT", 100)
+    write_object(watch, "small.csv", [HEADER_LINE, "A,C,S,1,5"], 1_700_000_000)
+    write_object(watch, "large+1.csv", [HEADER_LINE, *[f"L{n},C,S,1,5" for n in range(20)], "x"], 1_700_000_001)
+    with gzip.open(os.path.join(watch, "packed.csv.gz"), "wt") as packed:
+        packed.write(f"{HEADER_LINE}\nP,C,S,1,5\n")
+    stream = StreamingLoad(spark, watch, *[os.path.join(scratch, name) for name in ("orders", "outputs", "checkpoint")])
+    stream.start().awaitTermination()
+    assert {r.order_id for r in stream.table.read().collect()} == {"A", "P", *[f"L{n}" for n in range(20)]}
+    assert [tuple(r) for r in stream.quarantine().collect()] == [("large+1.csv", 22, "x", "wrong_field_count")]
+    assert {r.object_key: r.lines for r in stream.audit().collect()} == {"small.csv": 2, "large+1.csv": 22, "packed.csv.gz": 2}
+
+
 def test_winners_are_kept_for_totals_and_table(spark, scratch, monkeypatch):
     watch, kept, changes = os.path.join(scratch, "watch"), [], load_stream.category_changes
     write_object(watch, "a.csv", [HEADER_LINE, "A,C,S,1,5"], 1_700_000_000)
