@@ -102,6 +102,20 @@ def test_header_rules_and_last_line_wins(spark, scratch):
     assert reasons == {("3.csv", 2): "non_numeric", ("3.csv", 3): "non_positive_quantity"}
 
 
+def test_first_load_of_many_objects_writes_few_quarantine_files(spark, scratch):
+    inbox, quarantine = os.path.join(scratch, "inbox"), os.path.join(scratch, "quarantine")
+    for i in range(30):
+        write_object(inbox, f"{i}.csv", [HEADER_LINE, "no fields", f"O-{i % 10},C,S,{i + 1},2"], 1_700_000_000 + i)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")  # a task for each object
+    try:
+        loaded = table_rows(_load(spark, inbox, os.path.join(scratch, "orders"), RUN_1, quarantine).table)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {key: row.quantity for key, row in loaded.items()} == {(f"O-{i}", "S"): i + 21 for i in range(10)}
+    assert spark.read.parquet(quarantine).count() == 30
+    assert len([name for name in os.listdir(quarantine) if name.startswith("part-")]) < 5
+
+
 @pytest.mark.parametrize("split_bytes", ["300"])
 def test_large_objects_load_like_small_ones(spark, scratch, split_bytes):
     inbox = os.path.join(scratch, "inbox")
